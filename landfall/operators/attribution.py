@@ -28,9 +28,11 @@ gets them without grouping the hits by session.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall import runtime
 from landfall.operators import sessions
 from landfall.schemas import ANCHORED_COLUMNS
 from landfall.spec import PRESET, AttributionSpec
@@ -70,6 +72,21 @@ def _slice_keyed(hits: DataFrame, slice_micros: int) -> DataFrame:
     )
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint in the session's shared checkpoint folder.
+
+    Writing a checkpoint runs the plan a second time unless its rows are
+    kept, so they are persisted (memory, spilling to disk) until the files
+    are written, then released.
+    """
+    runtime.base_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 def hit_order():
     return [
         F.col("event_ts").asc_nulls_first(),
@@ -104,7 +121,12 @@ def anchor_scan(
     if with_attributes:
         for name, (kind, expr) in parts.items():
             over[name] = sessions.combine(kind, expr).over(whole)
-    scanned = keyed.withColumns(over)
+    # Three readers use the windowed hits (the hits themselves, their slice
+    # rows and, through those, the session attributes). A reliable checkpoint
+    # computes the window once, keeps its hash partitioning on the slice keys
+    # (so the join back needs no new shuffle of the hits) and bounds the
+    # recomputation when an executor is lost.
+    scanned = checkpoint(keyed.withColumns(over))
 
     slices = scanned.where(F.col("_slice_end")).select(
         *SLICE_KEYS, sessions.KEY, "_slice_last", *(parts if with_attributes else [])

@@ -40,17 +40,18 @@ def project_event_fields(export: DataFrame) -> DataFrame:
     return valid_date_rows(export).select(*_event_fields())
 
 
-def flatten_params(export: DataFrame) -> DataFrame:
+def flatten_params(export: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One flat row per element of ``event_params``.
 
     ``explode`` (not ``explode_outer``) drops hits whose list is NULL or
     empty, so the output row count equals the total element count. Hits with
     an unparseable date are left out; ``valid_date_rows`` finds them.
+    ``carry`` names export columns to keep after the flat columns.
     """
     p = F.col("p")
     return (
         valid_date_rows(export)
-        .select(*_event_fields(), F.explode("event_params").alias("p"))
+        .select(*_event_fields(), *carry, F.explode("event_params").alias("p"))
         .select(
             "event_date",
             "upid",
@@ -65,11 +66,31 @@ def flatten_params(export: DataFrame) -> DataFrame:
             "traffic_source_name",
             "traffic_source_medium",
             "traffic_source_source",
+            *carry,
         )
     )
 
 
 HIT_KEY = ["upid", "event_date", "event_ts", "event_name"]
+# Parameter keys read from the string slot by the pivot.
+STRING_KEYS = ("page_location", "Click_Classes", "traffic_source_source")
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than
+    the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks; the
+    aggregate that follows would then do its map-side work in those tasks
+    alone. Partitioning on the aggregate's own keys costs no extra exchange
+    (the aggregate's distribution is then already met). A table with many
+    splits is left as it is and keeps its map-side combining.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def pivot_params(flat: DataFrame) -> DataFrame:
@@ -83,6 +104,15 @@ def pivot_params(flat: DataFrame) -> DataFrame:
     rows are combined before they are shuffled.
     """
     key = F.col("params_key")
+    # Values of keys the pivot never reads (titles, referrers, ...) are
+    # blanked before the shuffle; every row still counts for the device.
+    flat = spread(flat, HIT_KEY).select(
+        *HIT_KEY,
+        "device_category",
+        "params_key",
+        F.when(key.isin(*STRING_KEYS), F.col("string_value")).alias("string_value"),
+        F.when(key == "ga_session_id", F.col("int_value")).alias("int_value"),
+    )
 
     def largest(k: str, slot: str) -> Column:
         return F.max(F.when(key == k, F.col(slot)))

@@ -92,12 +92,23 @@ def attribution_mart_staged(
     return mart.conform_schema(mart.with_rates(mart.zero_fill(with_clicks, spec), spec), spec)
 
 
-def approx_report_counts(flat: DataFrame, spec: AttributionSpec = PRESET, rsd: float = 0.01) -> DataFrame:
-    """Report counts with HyperLogLog++ distinct sessions and exact clicks.
+def approx_distinct(col, lg_k: int = 16):
+    """Distinct non-NULL values by a HyperLogLog sketch (relative standard
+    error about 1.04 / 2**(lg_k / 2), 0.4% at the default).
+
+    The sketch stays a short exact list or set while a group is small, so
+    many small groups cost little memory; it only becomes the fixed-size
+    register array for large groups. No values give exactly 0.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_report_counts(flat: DataFrame, spec: AttributionSpec = PRESET, lg_k: int = 16) -> DataFrame:
+    """Report counts with sketched distinct sessions and exact clicks.
 
     One grouped aggregate over the anchored hits, with no per-session
     level: each session measure is a sketch of the keys of hits meeting the
-    segment and step. Exact zeros stay zero, since a sketch of no keys is 0.
+    segment and step, merged map-side like any partial aggregate.
     """
     flagged = flagged_events(flat, spec)
     login, reg = F.col(funnel.LOGIN), F.col(funnel.REGISTERED)
@@ -106,7 +117,7 @@ def approx_report_counts(flat: DataFrame, spec: AttributionSpec = PRESET, rsd: f
     for g in spec.segments:
         member = sessions.segment_condition(g, login, reg)
         measures += [
-            F.approx_count_distinct(F.when(member & funnel.step_condition(s), key), rsd).cast("long").alias(spec.session_measure(g.name, s))
+            approx_distinct(F.when(member & funnel.step_condition(s), key), lg_k).cast("long").alias(spec.session_measure(g.name, s))
             for s in spec.steps
         ]
         measures += [
@@ -121,15 +132,15 @@ def approx_report_counts(flat: DataFrame, spec: AttributionSpec = PRESET, rsd: f
 
 
 def approx_attribution_mart(
-    flat: DataFrame, source_master: DataFrame, device_master: DataFrame, spec: AttributionSpec = PRESET, rsd: float = 0.01
+    flat: DataFrame, source_master: DataFrame, device_master: DataFrame, spec: AttributionSpec = PRESET, lg_k: int = 16
 ) -> DataFrame:
-    return mart.assemble(spine(flat, source_master, device_master), approx_report_counts(flat, spec, rsd), spec)
+    return mart.assemble(spine(flat, source_master, device_master), approx_report_counts(flat, spec, lg_k), spec)
 
 
-def approx_daily_sessions(flat: DataFrame, spec: AttributionSpec = PRESET, rsd: float = 0.01) -> DataFrame:
+def approx_daily_sessions(flat: DataFrame, spec: AttributionSpec = PRESET, lg_k: int = 16) -> DataFrame:
     """Approximate distinct anchored sessions per date and entrance source."""
     return (
         flagged_events(flat, spec)
         .groupBy("event_date", "entrance_source")
-        .agg(F.approx_count_distinct(sessions.KEY, rsd).cast("long").alias("sessions"))
+        .agg(approx_distinct(F.col(sessions.KEY), lg_k).cast("long").alias("sessions"))
     )

@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import as_date, window_bounds
-from landfall.operators import attribution, events, funnel, mart, quality, sessions, volumes
-from landfall.plans import build
+from landfall import runtime
+from landfall.operators import attribution, events, funnel, mart, quality, sessions, validation, volumes
+from landfall.plans import build, diagnostics, refresh
 from landfall.schemas import ANCHORED_COLUMNS, REPORT_KEYS
 from landfall.sources.export import scan_date_shards
+from landfall.sources import sinks
 from landfall.sources.flat import scan_flat_range
 from landfall.sources.tables import Tables
 from landfall.spec import PRESET
@@ -339,3 +341,166 @@ def reconcile_raw_flat(spark: SparkSession, root: str) -> DataFrame:
 def raw_flat_audit(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     t = Tables(spark, root)
     return volumes.raw_flat_audit(t.flat(), t.export(), _as_of(t, as_of))
+
+
+# Export checks and schedule -----------------------------------------------
+
+
+def validate_export_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Export rows the flatten or the report would drop or misread, by rule;
+    written as a quarantine table in the working folder and read back."""
+    target = runtime.fresh_dir(spark, "export-quarantine")
+    validation.export_violations(Tables(spark, root).export()).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def late_hit_loss(spark: SparkSession, root: str) -> DataFrame:
+    return validation.late_hit_loss(Tables(spark, root).export())
+
+
+# Stored tables ------------------------------------------------------------
+#
+# The given folder is read-only, so each job below first copies the stored
+# tables it changes into a fresh working folder, changes the copy and
+# returns what it reads back.
+
+
+def _stage_mart(t: Tables, work: str) -> str:
+    target = f"{work}/funnel_mart"
+    refresh.store_mart(mart.conform_schema(t.mart()), target)
+    return target
+
+
+def _stage_flat(t: Tables, work: str) -> str:
+    target = f"{work}/flat_params"
+    refresh.store_flat(t.flat(), target)
+    return target
+
+
+def write_clustered(spark: SparkSession, root: str) -> DataFrame:
+    """Full report build written by date, sorted by page and device in each date."""
+    target = runtime.fresh_dir(spark, "mart-clustered")
+    refresh.store_mart(attribution_mart(spark, root), target)
+    return refresh.read_mart(spark, target)
+
+
+def overwrite_partitions(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Overwrite the stored report's dates present among the full build's
+    rows of start..end (by default the refresh window)."""
+    t = Tables(spark, root)
+    if start is None or end is None:
+        start, end = window_bounds(_as_of(t, None))
+    work = runtime.fresh_dir(spark, "overwrite-partitions")
+    target = _stage_mart(t, work)
+    new = build.attribution_mart(t.flat(), t.source_master(), t.device_master()).where(
+        F.col("event_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
+    )
+    sinks.overwrite_partitions(new, target)
+    return refresh.read_mart(spark, target)
+
+
+def replace_date_range(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Replace the stored report's dates start..end with the full build's
+    rows of those dates, emptying dates without rows."""
+    t = Tables(spark, root)
+    if start is None or end is None:
+        start, end = window_bounds(_as_of(t, None))
+    work = runtime.fresh_dir(spark, "replace-range")
+    target = _stage_mart(t, work)
+    new = build.attribution_mart(t.flat(), t.source_master(), t.device_master()).where(
+        F.col("event_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
+    )
+    sinks.replace_date_range(new, target, start, end, refresh.MART_SCHEMA)
+    return refresh.read_mart(spark, target)
+
+
+def upsert_mart_by_grain(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Merge the window's freshly built rows into the stored report on the four keys."""
+    t = Tables(spark, root)
+    day = _as_of(t, as_of)
+    work = runtime.fresh_dir(spark, "upsert")
+    target = _stage_mart(t, work)
+    new = refresh.window_rows_incremental(t.flat(), t.source_master(), t.device_master(), day)
+    sinks.upsert_by_grain(new, target, refresh.MART_SCHEMA)
+    return refresh.read_mart(spark, target)
+
+
+def refresh_flat(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """New content of the flat table after re-flattening the window's shards."""
+    t = Tables(spark, root)
+    day = _as_of(t, as_of)
+    work = runtime.fresh_dir(spark, "refresh-flat")
+    target = _stage_flat(t, work)
+    refresh.refresh_flat(t.export(), target, day, quarantine=f"{work}/quarantine")
+    return refresh.read_stored_flat(spark, target)
+
+
+def refresh_mart_window(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """New content of the report after the script-style window refresh."""
+    t = Tables(spark, root)
+    day = _as_of(t, as_of)
+    work = runtime.fresh_dir(spark, "refresh-mart-window")
+    target = _stage_mart(t, work)
+    refresh.refresh_mart_window(t.flat(), t.source_master(), t.device_master(), target, day)
+    return refresh.read_mart(spark, target)
+
+
+def refresh_mart_incremental(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """New content of the report after the model-style incremental refresh."""
+    t = Tables(spark, root)
+    day = _as_of(t, as_of)
+    work = runtime.fresh_dir(spark, "refresh-mart-incremental")
+    target = _stage_mart(t, work)
+    refresh.refresh_mart_incremental(t.flat(), t.source_master(), t.device_master(), target, day)
+    return refresh.read_mart(spark, target)
+
+
+def daily_refresh_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The daily run on copies of the stored tables; returns the new report.
+
+    The check suite's violations are written beside the tables; a
+    non-empty result marks the run failed.
+    """
+    t = Tables(spark, root)
+    day = _as_of(t, as_of)
+    work = runtime.fresh_dir(spark, "daily-run")
+    flat_target, mart_target = _stage_flat(t, work), _stage_mart(t, work)
+    refresh.daily_refresh_run(
+        t.export(), t.source_master(), t.device_master(), flat_target, mart_target, day, checks_target=f"{work}/violations"
+    )
+    return refresh.read_mart(spark, mart_target)
+
+
+def backfill_refresh_range(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Daily runs for each as_of from first to last on copies of the stored
+    tables; by default the last two runs up to the default as_of."""
+    t = Tables(spark, root)
+    last = as_date(last) if last is not None else _as_of(t, None)
+    first = as_date(first) if first is not None else last - dt.timedelta(days=1)
+    work = runtime.fresh_dir(spark, "backfill")
+    flat_target, mart_target = _stage_flat(t, work), _stage_mart(t, work)
+    refresh.backfill_refresh_range(
+        t.export(), t.source_master(), t.device_master(), flat_target, mart_target, first, last, progress=f"{work}/progress"
+    )
+    return refresh.read_mart(spark, mart_target)
+
+
+def window_edge_loss(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Report counts lost by building the window from the window's rows only."""
+    flat, sm, dm = _mart_inputs(spark, root)
+    day = as_date(as_of) if as_of is not None else default_as_of(flat)
+    lo, hi = refresh.window(day)
+    full = build.attribution_mart(flat, sm, dm, rules="script").where(refresh.in_window(lo, hi))
+    windowed = refresh.window_rows_script(flat, sm, dm, day)
+    return diagnostics.measure_differences(full, windowed)
+
+
+def incremental_vs_full_check(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Rows where the incremental refresh disagrees with the full build inside
+    the window, or changed the stored report outside it; empty means pass."""
+    t = Tables(spark, root)
+    day = _as_of(t, as_of)
+    lo, hi = refresh.window(day)
+    refreshed = refresh_mart_incremental(spark, root, day)
+    full = build.attribution_mart(t.flat(), t.source_master(), t.device_master())
+    return diagnostics.incremental_vs_full(refreshed, full, mart.conform_schema(t.mart()), lo, hi)
