@@ -81,12 +81,14 @@ def visits_with_flags(visits: DataFrame, flags: DataFrame) -> DataFrame:
     Many-to-one on the session key. Both sides grow with the data, so the
     join is left to the planner (a shuffled join, skew-split by AQE).
     """
-    return visits.where(F.col("anchor_event_page").isNotNull()).join(_attributes(flags), KEY, "inner")
+    joined = visits.where(F.col("anchor_event_page").isNotNull()).join(_attributes(flags), KEY, "inner")
+    return joined.select(*VISIT_COLUMNS, *[c for c in _attributes(flags).columns if c != KEY])
 
 
 def events_with_flags(anchored: DataFrame, flags: DataFrame) -> DataFrame:
     """Anchored hits with their session's attributes, NULL for a NULL key."""
-    return anchored.where(F.col("anchor_event_page").isNotNull()).join(_attributes(flags), KEY, "left")
+    joined = anchored.where(F.col("anchor_event_page").isNotNull()).join(_attributes(flags), KEY, "left")
+    return joined.select(*anchored.columns, *[c for c in _attributes(flags).columns if c != KEY])
 
 
 def report_counts(

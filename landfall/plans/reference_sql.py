@@ -156,13 +156,15 @@ def _rate_select(prefix: str = "") -> str:
     return ",\n       ".join(out)
 
 
-def _mart(rules: str = "model") -> str:
+def _mart(rules: str = "model", flat: str = "flat_params", prefix: str = "") -> str:
+    """The report over ``flat`` (a table or a CTE named in ``prefix``)."""
     counts = ",\n       ".join(f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}" for c in COUNT_COLUMNS)
     session_cols = ", ".join(f"s.{g}_{st}_session" for g, st in SESSION_MEASURES)
     click_cols = ", ".join(f"c.Click_{g}_{cl}" for g, cl in CLICK_MEASURES)
     return (
         "WITH "
-        + HITS
+        + prefix
+        + HITS.replace("FROM flat_params", f"FROM {flat}")
         + ","
         + FLAG_PARTS
         + ","
@@ -174,7 +176,7 @@ def _mart(rules: str = "model") -> str:
         + f""",
 spine AS (
   SELECT d.event_date, sm.entrance_source, dm.device_category
-  FROM (SELECT DISTINCT event_date FROM flat_params) d
+  FROM (SELECT DISTINCT event_date FROM {flat}) d
   CROSS JOIN source_master sm CROSS JOIN device_master dm
 ),
 dense AS (
@@ -430,3 +432,214 @@ QUERIES = {
     "project_event_fields": PROJECT_EVENT_FIELDS,
     "flatten_params": FLATTEN_PARAMS,
 }
+
+# Per-stage views of the anchored hits and sessions -------------------------
+
+HIT_COLUMNS = "upid, event_date, event_ts, event_name, device_category, ga_session_id, page_location, Click_Classes, traffic_source"
+ANCHORED_COLUMNS = (
+    "event_date, event_ts, event_name, page_location, splited_page_location, Click_Classes, "
+    "utm_source, device_category, user_unique_session_id, anchor_event_page"
+)
+
+STRIP_URL_QUERY = "WITH " + HITS + f"\nSELECT {HIT_COLUMNS}, splited_page_location FROM fields"
+EXTRACT_UTM_SOURCE = "WITH " + HITS + f"\nSELECT {HIT_COLUMNS}, utm_source FROM fields"
+SESSION_KEY = "WITH " + HITS + f"\nSELECT {HIT_COLUMNS}, user_unique_session_id FROM fields"
+MARK_ANCHORS = "WITH " + HITS + f"\nSELECT {HIT_COLUMNS}, candidate FROM fields"
+FILTER_ANCHORED = ATTRIBUTE_TO_ANCHOR + " WHERE anchor_event_page IS NOT NULL"
+
+CLASSIFY_STEPS = (
+    "WITH " + HITS + f"\nSELECT {ANCHORED_COLUMNS}, "
+    + ", ".join(f"coalesce({STEP_SQL[s.name]}, FALSE) AS is_{s.name}" for s in SPEC.steps)
+    + " FROM anchored"
+)
+CLASSIFY_CLICKS = (
+    "WITH " + HITS + f"\nSELECT {ANCHORED_COLUMNS}, "
+    + ", ".join(f"coalesce({CLICK_SQL[c.name]}, FALSE) AS is_{c.name}" for c in SPEC.clicks)
+    + " FROM anchored"
+)
+VISIT_COLUMNS = "event_date, device_category, user_unique_session_id, page_location, anchor_event_page, splited_page_location"
+DISTINCT_VISITS = "WITH " + HITS + f"\nSELECT DISTINCT {VISIT_COLUMNS} FROM anchored"
+
+_FLAGS = _with(HITS, FLAG_PARTS, _flags("model"))
+SESSION_DEVICE = _FLAGS + "\nSELECT user_unique_session_id, device_category FROM flags"
+FLAG_LOGIN_AFTER_ANCHOR = _FLAGS + "\nSELECT user_unique_session_id, is_logged_in_at_official_events FROM flags"
+FLAG_REGISTERED_AFTER_ANCHOR = _FLAGS + "\nSELECT user_unique_session_id, is_registered_at_official_events FROM flags"
+ENTRANCE_SOURCE = _FLAGS + "\nSELECT user_unique_session_id, entrance_source FROM flags"
+ENTRANCE_SOURCE_ANY_PAGE = SESSION_FLAGS_SCRIPT.replace("SELECT * FROM flags", "SELECT user_unique_session_id, entrance_source FROM flags")
+ASSIGN_SEGMENTS = _FLAGS + "\nSELECT user_unique_session_id, " + ", ".join(
+    f"coalesce({SEGMENT_SQL[g.name]}, FALSE) AS seg_{g.name}" for g in SPEC.segments
+) + " FROM flags"
+SOURCE_RULE_DIFF = _with(HITS, FLAG_PARTS) + """
+SELECT user_unique_session_id,
+       CASE WHEN model_x THEN 'X' WHEN model_insta THEN 'instagram' ELSE 'Organic' END AS entrance_source,
+       CASE WHEN script_x THEN 'X' WHEN script_insta THEN 'instagram' ELSE 'Organic' END AS entrance_source_script
+FROM parts
+WHERE (CASE WHEN model_x THEN 'X' WHEN model_insta THEN 'instagram' ELSE 'Organic' END)
+   <> (CASE WHEN script_x THEN 'X' WHEN script_insta THEN 'instagram' ELSE 'Organic' END)"""
+VISITS_WITH_FLAGS = _FLAGS + f"""
+SELECT v.*, f.device_category AS session_device_category, f.is_logged_in_at_official_events,
+       f.is_registered_at_official_events, f.entrance_source
+FROM (SELECT DISTINCT {VISIT_COLUMNS} FROM anchored) v
+JOIN flags f ON v.user_unique_session_id = f.user_unique_session_id
+WHERE v.anchor_event_page IS NOT NULL"""
+EVENTS_WITH_FLAGS = _FLAGS + f"""
+SELECT {', '.join('a.' + c.strip() for c in ANCHORED_COLUMNS.split(','))},
+       f.device_category AS session_device_category, f.is_logged_in_at_official_events,
+       f.is_registered_at_official_events, f.entrance_source
+FROM anchored a LEFT JOIN flags f ON a.user_unique_session_id = f.user_unique_session_id
+WHERE a.anchor_event_page IS NOT NULL"""
+
+# Report stages ------------------------------------------------------------
+
+_COUNTS = _with(HITS, FLAG_PARTS, _flags("model"), _session_counts(), _click_counts())
+_SESSION_COLS = ", ".join(f"s.{g}_{st}_session" for g, st in SESSION_MEASURES)
+_CLICK_COLS = ", ".join(f"c.Click_{g}_{cl}" for g, cl in CLICK_MEASURES)
+_SPINE = """spine AS (
+  SELECT d.event_date, sm.entrance_source, dm.device_category
+  FROM (SELECT DISTINCT event_date FROM flat_params) d CROSS JOIN source_master sm CROSS JOIN device_master dm
+)"""
+_DENSE = f"""dense AS (
+  SELECT sp.event_date, sp.entrance_source, s.event_page_location, sp.device_category, {_SESSION_COLS}
+  FROM spine sp LEFT JOIN session_counts s
+    ON sp.event_date = s.event_date AND sp.entrance_source = s.entrance_source AND sp.device_category = s.device_category
+)"""
+_ATTACHED = f"""attached AS (
+  SELECT dense.*, {_CLICK_COLS}
+  FROM dense LEFT JOIN click_counts c
+    ON dense.event_date = c.event_date AND dense.entrance_source = c.entrance_source
+   AND dense.event_page_location = c.event_page_location AND dense.device_category = c.device_category
+)"""
+DENSIFY = _COUNTS + ",\n" + _SPINE + ",\n" + _DENSE + "\nSELECT * FROM dense"
+ATTACH_CLICK_COUNTS = _COUNTS + ",\n" + _SPINE + ",\n" + _DENSE + ",\n" + _ATTACHED + "\nSELECT * FROM attached"
+_SESSION_ORDER = [f"{g}_{s}_session" for g, s in SESSION_MEASURES] + [f"Click_{g}_{c}" for g, c in CLICK_MEASURES]
+ZERO_FILL = (
+    _COUNTS + ",\n" + _SPINE + ",\n" + _DENSE + ",\n" + _ATTACHED
+    + f"\nSELECT {KEYS}, " + ", ".join(f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}" for c in _SESSION_ORDER) + " FROM attached"
+)
+SOURCE_DIMENSION = "SELECT entrance_source FROM source_master"
+DEVICE_DIMENSION = "SELECT device_category FROM device_master"
+CONFORM_SCHEMA = "SELECT " + ", ".join([*KEYS.split(", "), *COUNT_COLUMNS, *RATE_COLUMNS]) + " FROM funnel_mart"
+ORDER_BY_DATE = f"""
+SELECT {KEYS}, CAST(row_number() OVER (ORDER BY event_date, entrance_source, event_page_location NULLS FIRST, device_category) AS BIGINT) AS row_position
+FROM funnel_mart"""
+
+# Export and flat table ----------------------------------------------------
+
+WINDOW_LO, WINDOW_HI = f"({AS_OF} - 7)", f"({AS_OF} - 2)"
+SHARD_IN_WINDOW = f"{VALID_DATE.format(c='shard_date')} BETWEEN {WINDOW_LO} AND {WINDOW_HI}"
+SCAN_DATE_SHARDS = f"SELECT * FROM export_events WHERE {SHARD_IN_WINDOW}"
+SCAN_FLAT_RANGE = f"SELECT * FROM flat_params WHERE event_date BETWEEN {WINDOW_LO} AND {WINDOW_HI}"
+
+_FLAT_COLUMNS = (
+    "event_date, upid, event_name, device_category, event_ts, params_key, string_value, int_value, "
+    "float_value, double_value, traffic_source_name, traffic_source_medium, traffic_source_source"
+)
+_WINDOW_FLATTENED = FLATTEN_PARAMS.replace(
+    f"FROM export_events WHERE {VALID_DATE.format(c='event_date')} IS NOT NULL",
+    f"FROM export_events WHERE {VALID_DATE.format(c='event_date')} IS NOT NULL AND {SHARD_IN_WINDOW}",
+)
+REFRESH_FLAT = f"""
+SELECT {_FLAT_COLUMNS} FROM flat_params WHERE NOT (event_date BETWEEN {WINDOW_LO} AND {WINDOW_HI})
+UNION ALL
+SELECT {_FLAT_COLUMNS} FROM ({_WINDOW_FLATTENED}) n"""
+
+VALIDATE_EXPORT_SHARDS = "\nUNION ALL\n".join(
+    f"SELECT shard_date, event_date, event_timestamp, event_name, user_pseudo_id, '{rule}' AS rule FROM export_events WHERE coalesce({cond}, FALSE)"
+    for rule, cond in [
+        ("bad_event_date", f"{VALID_DATE.format(c='event_date')} IS NULL"),
+        ("shard_mismatch", f"{VALID_DATE.format(c='event_date')} IS NOT NULL AND event_date <> shard_date"),
+        ("no_timestamp", "event_timestamp IS NULL"),
+        ("no_params", "coalesce(len(event_params), 0) = 0"),
+        ("no_session_id", "NOT coalesce(len(list_filter(event_params, lambda p: p.key = 'ga_session_id' AND p.value.int_value IS NOT NULL)) > 0, FALSE)"),
+        ("no_user", "user_pseudo_id IS NULL"),
+    ]
+)
+
+LATE_HIT_LOSS = f"""
+SELECT d AS event_date, CAST(count(*) AS BIGINT) AS hits,
+       CAST(count_if(coalesce(up > epoch_us(CAST(d + 7 AS TIMESTAMP)), FALSE)) AS BIGINT) AS lost_hits,
+       CAST(coalesce(sum(CASE WHEN coalesce(up > epoch_us(CAST(d + 7 AS TIMESTAMP)), FALSE)
+                              THEN coalesce(len(event_params), 0) END), 0) AS BIGINT) AS lost_params
+FROM (SELECT {VALID_DATE.format(c='event_date')} AS d, event_timestamp + event_server_timestamp_offset AS up, event_params
+      FROM export_events) x
+WHERE d IS NOT NULL
+GROUP BY d"""
+
+# Stored report refreshes --------------------------------------------------
+
+_MART_COLUMNS = ", ".join([*KEYS.split(", "), *COUNT_COLUMNS, *RATE_COLUMNS])
+_NEW_IN_WINDOW = f"SELECT * FROM ({ATTRIBUTION_MART}) m WHERE event_date BETWEEN {WINDOW_LO} AND {WINDOW_HI}"
+
+OVERWRITE_PARTITIONS = f"""
+WITH new_rows AS ({_NEW_IN_WINDOW})
+SELECT {_MART_COLUMNS} FROM funnel_mart WHERE event_date NOT IN (SELECT event_date FROM new_rows)
+UNION ALL SELECT {_MART_COLUMNS} FROM new_rows"""
+REFRESH_MART_INCREMENTAL = OVERWRITE_PARTITIONS
+
+REPLACE_DATE_RANGE = f"""
+SELECT {_MART_COLUMNS} FROM funnel_mart WHERE NOT (event_date BETWEEN {WINDOW_LO} AND {WINDOW_HI})
+UNION ALL SELECT {_MART_COLUMNS} FROM ({_NEW_IN_WINDOW}) n"""
+
+UPSERT_MART_BY_GRAIN = f"""
+WITH new_rows AS ({_NEW_IN_WINDOW})
+SELECT {_MART_COLUMNS} FROM funnel_mart s
+WHERE NOT EXISTS (
+  SELECT 1 FROM new_rows n
+  WHERE n.event_date IS NOT DISTINCT FROM s.event_date AND n.entrance_source IS NOT DISTINCT FROM s.entrance_source
+    AND n.event_page_location IS NOT DISTINCT FROM s.event_page_location AND n.device_category IS NOT DISTINCT FROM s.device_category)
+UNION ALL SELECT {_MART_COLUMNS} FROM new_rows"""
+
+WRITE_CLUSTERED = ATTRIBUTION_MART
+
+_WINDOW_FLAT = f"win_flat AS (SELECT * FROM flat_params WHERE event_date BETWEEN {WINDOW_LO} AND {WINDOW_HI}),"
+REFRESH_MART_WINDOW = f"""
+SELECT {_MART_COLUMNS} FROM funnel_mart WHERE NOT (event_date BETWEEN {WINDOW_LO} AND {WINDOW_HI})
+UNION ALL SELECT {_MART_COLUMNS} FROM ({_mart("script", "win_flat", _WINDOW_FLAT)}) n"""
+
+_NEW_FLAT = f"new_flat AS ({REFRESH_FLAT}),"
+DAILY_REFRESH_RUN = f"""
+WITH new_rows AS (
+  SELECT * FROM ({_mart("model", "new_flat", _NEW_FLAT)}) m WHERE event_date BETWEEN {WINDOW_LO} AND {WINDOW_HI})
+SELECT {_MART_COLUMNS} FROM funnel_mart WHERE event_date NOT IN (SELECT event_date FROM new_rows)
+UNION ALL SELECT {_MART_COLUMNS} FROM new_rows"""
+
+QUERIES.update(
+    {
+        "strip_url_query": STRIP_URL_QUERY,
+        "extract_utm_source": EXTRACT_UTM_SOURCE,
+        "session_key": SESSION_KEY,
+        "mark_anchors": MARK_ANCHORS,
+        "filter_anchored": FILTER_ANCHORED,
+        "classify_steps": CLASSIFY_STEPS,
+        "classify_clicks": CLASSIFY_CLICKS,
+        "distinct_visits": DISTINCT_VISITS,
+        "session_device": SESSION_DEVICE,
+        "flag_login_after_anchor": FLAG_LOGIN_AFTER_ANCHOR,
+        "flag_registered_after_anchor": FLAG_REGISTERED_AFTER_ANCHOR,
+        "entrance_source": ENTRANCE_SOURCE,
+        "entrance_source_any_page": ENTRANCE_SOURCE_ANY_PAGE,
+        "assign_segments": ASSIGN_SEGMENTS,
+        "source_rule_diff": SOURCE_RULE_DIFF,
+        "visits_with_flags": VISITS_WITH_FLAGS,
+        "events_with_flags": EVENTS_WITH_FLAGS,
+        "densify": DENSIFY,
+        "attach_click_counts": ATTACH_CLICK_COUNTS,
+        "zero_fill": ZERO_FILL,
+        "source_dimension": SOURCE_DIMENSION,
+        "device_dimension": DEVICE_DIMENSION,
+        "conform_schema": CONFORM_SCHEMA,
+        "order_by_date": ORDER_BY_DATE,
+        "scan_date_shards": SCAN_DATE_SHARDS,
+        "scan_flat_range": SCAN_FLAT_RANGE,
+        "refresh_flat": REFRESH_FLAT,
+        "validate_export_shards": VALIDATE_EXPORT_SHARDS,
+        "late_hit_loss": LATE_HIT_LOSS,
+        "overwrite_partitions": OVERWRITE_PARTITIONS,
+        "refresh_mart_incremental": REFRESH_MART_INCREMENTAL,
+        "replace_date_range": REPLACE_DATE_RANGE,
+        "upsert_mart_by_grain": UPSERT_MART_BY_GRAIN,
+        "write_clustered": WRITE_CLUSTERED,
+        "refresh_mart_window": REFRESH_MART_WINDOW,
+        "daily_refresh_run": DAILY_REFRESH_RUN,
+    }
+)

@@ -9,7 +9,12 @@ from landfall import runtime
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = SparkSession.builder.master("local[*]").appName("landfall-tests").config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.master("local[*]")
+        .appName("landfall-tests")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     session = runtime.configure(builder, shuffle_partitions=8).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not (session.sparkContext.getCheckpointDir() or session.conf.get("spark.checkpoint.dir", None)):
