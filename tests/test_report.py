@@ -2,12 +2,13 @@
 
 import datetime as dt
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions.rates import half_up_rate
-from landfall.operators import attribution, events, funnel, mart, sessions
+from landfall.operators import attribution, events, funnel, mart, quality, sessions
 from landfall.plans import build
 from landfall.spec import PRESET
 from tests import fixtures as fx
@@ -92,8 +93,6 @@ def test_fused_equals_staged_on_golden(spark):
 
 
 def test_click_without_session_breaks_int_sum_only(spark):
-    from landfall.operators import quality
-
     hits = build.hits_with_fields(fx.flat_frame(spark, fx.GOLDEN_HITS))
     flagged = funnel.events_with_flags(attribution.attribute_to_anchor(hits), sessions.session_flags(hits))
     checks = quality.int_layer_checks(funnel.funnel_session_counts(flagged), funnel.click_counts(flagged)).collect()
@@ -144,8 +143,6 @@ def test_slicing_does_not_change_anchors(spark):
         for m, url in ((5, "/official-events/%d" % h), (20, "/home"), (40, "/surveys/1/responses/new"))
         if not (h == 9 and m == 5)
     ]
-    from dataclasses import replace
-
     whole = anchors_of(spark, hits, spec=replace(PRESET, slice_micros=10**15))
     fine = anchors_of(spark, hits, spec=replace(PRESET, slice_micros=1))
     hourly = anchors_of(spark, hits)
