@@ -29,6 +29,9 @@ from landfall.sources import sinks
 from landfall.sources.flat import scan_flat_range
 from landfall.sources.tables import Tables
 from landfall.spec import PRESET
+from landfall.streaming import clicks as stream_clicks
+from landfall.streaming import flatten as stream_flatten
+from landfall.streaming import sessions as stream_sessions
 
 
 def default_as_of(flat: DataFrame, spec=PRESET) -> dt.date:
@@ -504,3 +507,38 @@ def incremental_vs_full_check(spark: SparkSession, root: str, as_of=None) -> Dat
     refreshed = refresh_mart_incremental(spark, root, day)
     full = build.attribution_mart(t.flat(), t.source_master(), t.device_master())
     return diagnostics.incremental_vs_full(refreshed, full, mart.conform_schema(t.mart()), lo, hi)
+
+
+# Streams ------------------------------------------------------------------
+#
+# Each stream runs over everything available in the export, with its
+# checkpoint and outputs in a fresh working folder, and returns the final
+# content of its output.
+
+
+def stream_flatten_params(spark: SparkSession, root: str) -> DataFrame:
+    work = runtime.fresh_dir(spark, "stream-flatten")
+    return stream_flatten.stream_flatten_params(
+        spark, Tables(spark, root).path("export_events"), f"{work}/flat", f"{work}/quarantine", f"{work}/checkpoint"
+    )
+
+
+def stream_anchor_attribution(spark: SparkSession, root: str) -> DataFrame:
+    work = runtime.fresh_dir(spark, "stream-anchors")
+    return stream_sessions.stream_anchor_attribution(
+        spark, Tables(spark, root).path("export_events"), f"{work}/hits", f"{work}/anchored", f"{work}/checkpoint"
+    )
+
+
+def stream_session_flags(spark: SparkSession, root: str) -> DataFrame:
+    work = runtime.fresh_dir(spark, "stream-flags")
+    return stream_sessions.stream_session_flags(
+        spark, Tables(spark, root).path("export_events"), f"{work}/hits", f"{work}/flags", f"{work}/checkpoint"
+    )
+
+
+def stream_daily_click_counts(spark: SparkSession, root: str) -> DataFrame:
+    work = runtime.fresh_dir(spark, "stream-clicks")
+    return stream_clicks.stream_daily_click_counts(
+        spark, Tables(spark, root).path("export_events"), f"{work}/clicks", f"{work}/checkpoint"
+    )

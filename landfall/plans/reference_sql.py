@@ -643,3 +643,41 @@ QUERIES.update(
         "daily_refresh_run": DAILY_REFRESH_RUN,
     }
 )
+
+# Streams: the batch definitions over the flattened export ------------------
+
+_EXPORT_FLAT = f"export_flat AS ({FLATTEN_PARAMS}),"
+STREAM_FLATTEN_PARAMS = FLATTEN_PARAMS
+STREAM_ANCHOR_ATTRIBUTION = "WITH " + _EXPORT_FLAT + HITS.replace("FROM flat_params", "FROM export_flat") + "\n" + ANCHORED_SELECT
+STREAM_SESSION_FLAGS = (
+    "WITH " + _EXPORT_FLAT + ",".join([HITS.replace("FROM flat_params", "FROM export_flat"), FLAG_PARTS, _flags("model")])
+    + "\nSELECT * FROM flags"
+)
+STREAM_DAILY_CLICK_COUNTS = f"""
+WITH rows AS (
+  SELECT user_pseudo_id, {VALID_DATE.format(c='event_date')} AS d, event_timestamp, event_name,
+         max(list_max(list_transform(list_filter(event_params, lambda p: p.key = 'Click_Classes'), lambda p: p.value.string_value))) AS Click_Classes
+  FROM export_events
+  WHERE {VALID_DATE.format(c='event_date')} IS NOT NULL
+    AND (event_server_timestamp_offset IS NULL
+         OR coalesce(event_timestamp + event_server_timestamp_offset
+                     < epoch_us(CAST({VALID_DATE.format(c='event_date')} + 3 AS TIMESTAMP) - INTERVAL 9 HOUR), FALSE))
+  GROUP BY user_pseudo_id, d, event_timestamp, event_name
+),
+kinds AS (
+  SELECT d, 'event_participation' AS click FROM rows WHERE coalesce({CLICK_SQL['event_participation']}, FALSE)
+  UNION ALL
+  SELECT d, 'questionnaire_complete_event_participation' FROM rows WHERE coalesce({CLICK_SQL['questionnaire_complete_event_participation']}, FALSE)
+  UNION ALL
+  SELECT d, 'googleform_event_participation' FROM rows WHERE coalesce({CLICK_SQL['googleform_event_participation']}, FALSE)
+)
+SELECT d AS event_date, click, CAST(count(*) AS BIGINT) AS clicks FROM kinds GROUP BY d, click"""
+
+QUERIES.update(
+    {
+        "stream_flatten_params": STREAM_FLATTEN_PARAMS,
+        "stream_anchor_attribution": STREAM_ANCHOR_ATTRIBUTION,
+        "stream_session_flags": STREAM_SESSION_FLAGS,
+        "stream_daily_click_counts": STREAM_DAILY_CLICK_COUNTS,
+    }
+)
