@@ -131,18 +131,23 @@ def anchor_scan(
     slices = scanned.where(F.col("_slice_end")).select(
         *SLICE_KEYS, sessions.KEY, "_slice_last", *(parts if with_attributes else [])
     )
-    before = Window.partitionBy(*SESSION_PARTS).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    # Slice rows are partitioned once, by the session key, or by the session
+    # parts where the key is NULL (so NULL-key slices do not pile up in one
+    # task). Both windows below need no other partitioning: the carried-in
+    # anchor per (upid, session id) and the attributes per session key.
+    key = F.col(sessions.KEY)
+    owner = F.struct(key.alias("k"), *[F.when(key.isNull(), F.col(c)).alias(c) for c in SESSION_PARTS])
+    slices = slices.withColumn("_owner", owner)
+    before = Window.partitionBy("_owner", *SESSION_PARTS).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_carry", F.last("_slice_last", ignorenulls=True).over(before))
     carried = ["_carry"]
     if with_attributes:
-        attrs = (
-            slices.where(F.col(sessions.KEY).isNotNull())
-            .groupBy(sessions.KEY)
-            .agg(*sessions.part_aggregates(spec, reduced=True))
-            .select(sessions.KEY, *sessions.flag_columns(spec, rules))
-            .withColumnRenamed("device_category", "session_device_category")
+        session = Window.partitionBy("_owner")
+        combined = slices.withColumns(
+            {name: sessions.combine(kind, F.col(name)).over(session) for name, (kind, _) in parts.items()}
         )
-        slices = slices.join(attrs, sessions.KEY, "left")
+        attributes = dict(zip(SESSION_ATTRIBUTES, sessions.flag_columns(spec, rules)))
+        slices = combined.withColumns({name: F.when(key.isNotNull(), col) for name, col in attributes.items()})
         carried += SESSION_ATTRIBUTES
     slices = slices.select(*SLICE_KEYS, *carried)
 

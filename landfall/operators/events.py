@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall import runtime
 from landfall.functions.dates import parse_yyyymmdd
 from landfall.functions.url import anchor_candidate, session_key, strip_query, utm_source
 from landfall.schemas import HIT_COLUMNS
@@ -76,23 +77,6 @@ HIT_KEY = ["upid", "event_date", "event_ts", "event_name"]
 STRING_KEYS = ("page_location", "Click_Classes", "traffic_source_source")
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than
-    the cluster has cores.
-
-    A table stored as a few large row groups is read by a few tasks; the
-    aggregate that follows would then do its map-side work in those tasks
-    alone. Partitioning on the aggregate's own keys costs no extra exchange
-    (the aggregate's distribution is then already met). A table with many
-    splits is left as it is and keeps its map-side combining.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def pivot_params(flat: DataFrame) -> DataFrame:
     """One row per hit ``(upid, event_date, event_ts, event_name)``.
 
@@ -106,7 +90,7 @@ def pivot_params(flat: DataFrame) -> DataFrame:
     key = F.col("params_key")
     # Values of keys the pivot never reads (titles, referrers, ...) are
     # blanked before the shuffle; every row still counts for the device.
-    flat = spread(flat, HIT_KEY).select(
+    flat = runtime.spread(flat, HIT_KEY).select(
         *HIT_KEY,
         "device_category",
         "params_key",

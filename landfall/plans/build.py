@@ -59,8 +59,14 @@ def spine(flat: DataFrame, source_master: DataFrame, device_master: DataFrame) -
     )
 
 
-def report_counts(flat: DataFrame, spec: AttributionSpec = PRESET, rules: str = "model") -> DataFrame:
-    return funnel.report_counts(flagged_events(flat, spec, rules), spec)
+def report_counts(flat: DataFrame, spec: AttributionSpec = PRESET, rules: str = "model", flagged: DataFrame | None = None) -> DataFrame:
+    """Counts per cell and page. ``flagged`` reuses anchored, flagged hits of
+    ``flat`` computed with the same rules (hits without a key are dropped)."""
+    if flagged is None:
+        flagged = flagged_events(flat, spec, rules)
+    else:
+        flagged = flagged.where(F.col(sessions.KEY).isNotNull())
+    return funnel.report_counts(flagged, spec)
 
 
 def attribution_mart(
@@ -69,10 +75,11 @@ def attribution_mart(
     device_master: DataFrame,
     spec: AttributionSpec = PRESET,
     rules: str = "model",
+    flagged: DataFrame | None = None,
 ) -> DataFrame:
     """The 40-column report over all of ``flat``. ``rules='script'`` reads
     entrance sources the script's way (utm_source values on any page)."""
-    return mart.assemble(spine(flat, source_master, device_master), report_counts(flat, spec, rules), spec)
+    return mart.assemble(spine(flat, source_master, device_master), report_counts(flat, spec, rules, flagged), spec)
 
 
 def attribution_mart_staged(

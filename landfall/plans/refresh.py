@@ -61,7 +61,7 @@ def in_window(lo: dt.date, hi: dt.date):
 def store_flat(flat: DataFrame, target: str, load_shard: str = EARLIER_LOADS) -> None:
     """Writes a flat table as the refresh jobs store it."""
     rows = flat.select(*FLAT_COLUMNS).withColumn(LOAD_SHARD, F.lit(load_shard))
-    rows.repartition("event_date").write.mode("overwrite").partitionBy("event_date", LOAD_SHARD).parquet(target)
+    runtime.spread(rows, ["event_date"]).sortWithinPartitions("event_date").write.mode("overwrite").partitionBy("event_date", LOAD_SHARD).parquet(target)
 
 
 def read_stored_flat(spark: SparkSession, target: str) -> DataFrame:
@@ -89,8 +89,7 @@ def refresh_flat(export: DataFrame, target: str, as_of, quarantine: str | None =
     owned = in_window(lo, hi) | F.col(LOAD_SHARD).isin(shards)
     stale = sinks.stored_values(spark, target, FLAT_STORED_SCHEMA, ["event_date", LOAD_SHARD], owned) - written
     sinks.overwrite_partitions(new, target, partitions=("event_date", LOAD_SHARD), cluster=None)
-    for d, shard in sorted(stale):
-        sinks.empty_partition(spark, target, {"event_date": d, LOAD_SHARD: shard}, FLAT_STORED_SCHEMA)
+    sinks.empty_partitions(spark, target, [{"event_date": d, LOAD_SHARD: s} for d, s in sorted(stale)], FLAT_STORED_SCHEMA)
 
 
 # Report -------------------------------------------------------------------
@@ -116,19 +115,22 @@ def refresh_mart_window(flat, source_master, device_master, target: str, as_of,
     sinks.replace_date_range(new, target, lo, hi, MART_SCHEMA)
 
 
-def window_rows_incremental(flat, source_master, device_master, as_of, spec: AttributionSpec = PRESET, keep_filler: bool = True) -> DataFrame:
+def window_rows_incremental(
+    flat, source_master, device_master, as_of, spec: AttributionSpec = PRESET, keep_filler: bool = True, flagged=None
+) -> DataFrame:
     """The model refresh's new rows: the report over all history, window dates only.
 
     ``keep_filler=False`` also drops the empty filler rows, as a filter on
-    the report's nullable page column does.
+    the report's nullable page column does. ``flagged`` reuses anchored,
+    flagged hits already computed from ``flat``.
     """
     lo, hi = window(as_of, spec)
-    rows = build.attribution_mart(flat, source_master, device_master, spec).where(in_window(lo, hi))
+    rows = build.attribution_mart(flat, source_master, device_master, spec, flagged=flagged).where(in_window(lo, hi))
     return rows if keep_filler else rows.where(F.col("event_page_location").isNotNull())
 
 
-def refresh_mart_incremental(flat, source_master, device_master, target: str, as_of, spec: AttributionSpec = PRESET) -> None:
-    new = window_rows_incremental(flat, source_master, device_master, as_of, spec)
+def refresh_mart_incremental(flat, source_master, device_master, target: str, as_of, spec: AttributionSpec = PRESET, flagged=None) -> None:
+    new = window_rows_incremental(flat, source_master, device_master, as_of, spec, flagged=flagged)
     sinks.overwrite_partitions(new, target)
 
 
@@ -163,9 +165,10 @@ def daily_refresh_run(
     day = as_date(as_of) if as_of is not None else tokyo_today()
     refresh_flat(export, flat_target, day, spec=spec)
     flat = read_stored_flat(spark, flat_target)
-    refresh_mart_incremental(flat, source_master, device_master, mart_target, day, spec)
-    mart = read_mart(spark, mart_target)
+    # One anchor scan serves the report (keyed hits) and the checks (all hits).
     flagged = build.flagged_events(flat, spec, keyed_only=False)
+    refresh_mart_incremental(flat, source_master, device_master, mart_target, day, spec, flagged=flagged)
+    mart = read_mart(spark, mart_target)
     violations = quality.union_violations(
         quality.int_layer_checks(funnel.funnel_session_counts(flagged, spec), funnel.click_counts(flagged, spec), spec),
         quality.mart_layer_checks(mart, spec),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +28,16 @@ CLUSTER = ("event_page_location", "device_category")
 
 
 def clustered(df: DataFrame, partition: str = "event_date", cluster: Iterable[str] = CLUSTER) -> DataFrame:
-    """Rows range-partitioned and sorted by (date, cluster keys).
+    """Rows grouped by date and sorted by (date, cluster keys) within each task.
 
-    Range partitioning splits a large date over several tasks instead of
-    sending each date to one task, and every file holds a sorted run of
-    pages and devices, which keeps Parquet min/max statistics tight.
+    Meant for the report, where a date holds at most one row per cell and
+    landing page: sending each date to one task stays bounded, gives one
+    sorted file per date (tight Parquet min/max statistics on page and
+    device), and avoids the sampling pass of a range partitioning.
     """
-    keys = [partition, *cluster]
-    return df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(
-        *[F.col(k).asc_nulls_first() for k in keys]
-    )
+    keys = [F.col(k).asc_nulls_first() for k in (partition, *cluster)]
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(writers, partition).sortWithinPartitions(*keys)
 
 
 def write_clustered(df: DataFrame, target: str, partition: str = "event_date", cluster: Iterable[str] = CLUSTER) -> None:
@@ -48,7 +49,9 @@ def overwrite_partitions(df: DataFrame, target: str, partitions: Iterable[str] =
     """Replaces only the partitions present in ``df``; other folders keep
     their files."""
     parts = list(partitions)
-    out = clustered(df, parts[0], cluster) if cluster else df
+    # Without clustering, rows stay in their tasks (no shuffle by date, so a
+    # large date is written by many tasks) and are only sorted by partition.
+    out = clustered(df, parts[0], cluster) if cluster else df.sortWithinPartitions(*parts)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -81,6 +84,18 @@ def empty_partition(spark: SparkSession, target: str, values: dict, schema: T.St
     spark.createDataFrame([], rest).coalesce(1).write.mode("overwrite").parquet(partition_path(target, values))
 
 
+def empty_partitions(spark: SparkSession, target: str, partitions: list[dict], schema: T.StructType, parallel: int = 8) -> None:
+    """Overwrites several partition folders with no rows. Each is a small
+    job of its own, so they are submitted together from a thread pool and
+    run side by side on the cluster."""
+    if len(partitions) <= 1:
+        for values in partitions:
+            empty_partition(spark, target, values, schema)
+        return
+    with ThreadPoolExecutor(max_workers=min(parallel, len(partitions))) as pool:
+        list(pool.map(lambda values: empty_partition(spark, target, values, schema), partitions))
+
+
 def stored_values(spark: SparkSession, target: str, schema: T.StructType, columns: list[str], where=None) -> set[tuple]:
     """Distinct partition values of the stored table (optionally filtered)."""
     if not exists(spark, target):
@@ -105,9 +120,7 @@ def replace_date_range(df: DataFrame, target: str, start, end, schema: T.StructT
     written = {r[0] for r in staged.select("event_date").distinct().collect()}
     stored = stored_values(spark, target, schema, ["event_date"], F.col("event_date").between(F.lit(lo), F.lit(hi)))
     overwrite_partitions(staged, target)
-    for (d,) in sorted(stored):
-        if d not in written:
-            empty_partition(spark, target, {"event_date": d}, schema)
+    empty_partitions(spark, target, [{"event_date": d} for (d,) in sorted(stored) if d not in written], schema)
 
 
 def upsert_by_grain(df: DataFrame, target: str, schema: T.StructType, keys: list[str] = REPORT_KEYS) -> None:
