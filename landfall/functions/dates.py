@@ -41,3 +41,11 @@ def date_range(start, end) -> list[dt.date]:
 
 def shard_suffix(d: dt.date) -> str:
     return d.strftime("%Y%m%d")
+
+
+def filter_lookback(df, as_of, from_days: int = 7, to_days: int = 2, column: str = "event_date"):
+    """Rows dated ``as_of - from_days`` .. ``as_of - to_days``, both ends
+    inclusive. On a table partitioned by the date column this prunes
+    partitions at the scan."""
+    lo, hi = window_bounds(as_of, from_days, to_days)
+    return df.where(F.col(column).between(F.lit(lo), F.lit(hi)))

@@ -151,3 +151,32 @@ def approx_daily_sessions(flat: DataFrame, spec: AttributionSpec = PRESET, lg_k:
         .groupBy("event_date", "entrance_source")
         .agg(approx_distinct(F.col(sessions.KEY), lg_k).cast("long").alias("sessions"))
     )
+
+
+def publish_views(
+    flat: DataFrame,
+    source_master: DataFrame,
+    device_master: DataFrame,
+    spec: AttributionSpec = PRESET,
+    prefix: str = "",
+) -> dict[str, DataFrame]:
+    """Registers the report's stages as temporary views, for SQL users:
+    ``hits``, ``anchored_events``, ``session_flags``, ``session_counts``,
+    ``click_counts`` and ``attribution_mart`` (each name after ``prefix``).
+
+    The views share one anchor scan; they are lazy, so querying one view
+    computes only what it needs.
+    """
+    hits = hits_with_fields(flat, spec)
+    flagged = flagged_events(flat, spec, keyed_only=False)
+    views = {
+        "hits": hits,
+        "anchored_events": attribution.attribute_to_anchor(hits, spec),
+        "session_flags": sessions.session_flags(hits, spec),
+        "session_counts": funnel.funnel_session_counts(flagged, spec),
+        "click_counts": funnel.click_counts(flagged, spec),
+        "attribution_mart": attribution_mart(flat, source_master, device_master, spec, flagged=flagged),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+    return views

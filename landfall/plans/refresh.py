@@ -116,21 +116,37 @@ def refresh_mart_window(flat, source_master, device_master, target: str, as_of,
 
 
 def window_rows_incremental(
-    flat, source_master, device_master, as_of, spec: AttributionSpec = PRESET, keep_filler: bool = True, flagged=None
+    flat,
+    source_master,
+    device_master,
+    as_of,
+    spec: AttributionSpec = PRESET,
+    keep_filler: bool = True,
+    flagged=None,
+    context_days: int | None = None,
 ) -> DataFrame:
     """The model refresh's new rows: the report over all history, window dates only.
 
     ``keep_filler=False`` also drops the empty filler rows, as a filter on
     the report's nullable page column does. ``flagged`` reuses anchored,
-    flagged hits already computed from ``flat``.
+    flagged hits already computed from ``flat``. ``context_days`` reads only
+    the window padded by that many days on both sides instead of all
+    history (pruning date partitions); the result is the same for every
+    session that spans at most that many days.
     """
     lo, hi = window(as_of, spec)
+    if context_days is not None:
+        pad = dt.timedelta(days=context_days)
+        flat = flat.where(F.col("event_date").between(F.lit(lo - pad), F.lit(hi + pad)))
+        flagged = None
     rows = build.attribution_mart(flat, source_master, device_master, spec, flagged=flagged).where(in_window(lo, hi))
     return rows if keep_filler else rows.where(F.col("event_page_location").isNotNull())
 
 
-def refresh_mart_incremental(flat, source_master, device_master, target: str, as_of, spec: AttributionSpec = PRESET, flagged=None) -> None:
-    new = window_rows_incremental(flat, source_master, device_master, as_of, spec, flagged=flagged)
+def refresh_mart_incremental(
+    flat, source_master, device_master, target: str, as_of, spec: AttributionSpec = PRESET, flagged=None, context_days: int | None = None
+) -> None:
+    new = window_rows_incremental(flat, source_master, device_master, as_of, spec, flagged=flagged, context_days=context_days)
     sinks.overwrite_partitions(new, target)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.rates import half_up_rate
 from landfall.operators import attribution, events, funnel, mart, quality, sessions
-from landfall.plans import build
+from landfall.plans import build, refresh
 from landfall.spec import PRESET
 from tests import fixtures as fx
 
@@ -186,3 +186,19 @@ def test_conform_schema_carries_descriptions(spark):
     assert len(rows.columns) == 40
     assert all(f.metadata.get("comment") for f in rows.schema.fields)
     assert mart.conform_schema(rows).schema == rows.schema
+
+
+def test_publish_views_expose_stages_to_sql(spark):
+    sources, devices = fx.dimension_frames(spark)
+    build.publish_views(fx.flat_frame(spark, fx.GOLDEN_HITS), sources, devices, prefix="golden_")
+    assert spark.sql("SELECT count(*) FROM golden_attribution_mart").first()[0] == 25
+    assert spark.sql("SELECT count(*) FROM golden_session_flags WHERE entrance_source = 'X'").first()[0] == 1
+
+
+def test_context_days_matches_full_history_for_short_sessions(spark):
+    sources, devices = fx.dimension_frames(spark)
+    flat = fx.flat_frame(spark, fx.GOLDEN_HITS)
+    as_of = fx.DAY1 + dt.timedelta(days=7)
+    full = refresh.window_rows_incremental(flat, sources, devices, as_of)
+    padded = refresh.window_rows_incremental(flat, sources, devices, as_of, context_days=1)
+    assert Counter(full.collect()) == Counter(padded.collect())
