@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall import runtime
 from landfall.functions.rates import half_up_rate
 from landfall.schemas import REPORT_KEYS, column_descriptions, mart_schema
 from landfall.spec import PRESET, AttributionSpec
@@ -123,11 +124,15 @@ def conform_schema(df: DataFrame, spec: AttributionSpec = PRESET) -> DataFrame:
 
 
 def order_by_date(mart: DataFrame) -> DataFrame:
-    """Report keys with their position, oldest date first.
-
-    ``row_number`` over a global order is a single-partition window. The
-    report is an aggregate with one row per cell and page, so this is only
-    for display and checks, never for the hit-level tables.
+    """Report keys with their position, oldest date first, numbered without
+    a global window.
+
+    The rows are range-sorted on the keys, so each sort partition holds a
+    contiguous run of positions and rows equal in all keys share a
+    partition. Each row is numbered within its partition; a partition's
+    offset is the number of rows in the partitions before it, summed over
+    a table with one row per partition. The sorted rows are written once,
+    so the numbering and the offsets read the same partitioning.
     """
     order = [
         F.col("event_date").asc_nulls_first(),
@@ -135,8 +140,18 @@ def order_by_date(mart: DataFrame) -> DataFrame:
         F.col("event_page_location").asc_nulls_first(),
         F.col("device_category").asc_nulls_first(),
     ]
-    w = Window.orderBy(*order)
-    return mart.select(*REPORT_KEYS).withColumn("row_position", F.row_number().over(w).cast("long"))
+    sorted_rows = mart.select(*REPORT_KEYS).orderBy(*order).withColumn("_part", F.spark_partition_id())
+    numbered = runtime.materialize(
+        sorted_rows.withColumn("_i", F.row_number().over(Window.partitionBy("_part").orderBy(*order))), "ordered-report"
+    )
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per sort partition, so this window is bounded by the partition count.
+    offsets = sizes.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("_part", "_offset")
+    return numbered.join(F.broadcast(offsets), "_part").select(
+        *REPORT_KEYS, (F.col("_offset") + F.col("_i")).cast("long").alias("row_position")
+    )
 
 
 def assemble(spine: DataFrame, counts: DataFrame, spec: AttributionSpec = PRESET) -> DataFrame:
