@@ -86,7 +86,12 @@ def refresh_flat(export: DataFrame, target: str, as_of, quarantine: str | None =
         events.flatten_params(raw, carry=("shard_date",)).withColumnRenamed("shard_date", LOAD_SHARD), "flat-new"
     )
     written = {(r[0], r[1]) for r in new.select("event_date", LOAD_SHARD).distinct().collect()}
-    owned = in_window(lo, hi) | F.col(LOAD_SHARD).isin(shards)
+    window_shards = set(shards)
+
+    def owned(values) -> bool:
+        d, shard = values
+        return (d is not None and lo <= d <= hi) or shard in window_shards
+
     stale = sinks.stored_values(spark, target, FLAT_STORED_SCHEMA, ["event_date", LOAD_SHARD], owned) - written
     sinks.overwrite_partitions(new, target, partitions=("event_date", LOAD_SHARD), cluster=None)
     sinks.empty_partitions(spark, target, [{"event_date": d, LOAD_SHARD: s} for d, s in sorted(stale)], FLAT_STORED_SCHEMA)

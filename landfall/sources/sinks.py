@@ -14,11 +14,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from landfall import runtime
 from landfall.functions.dates import as_date, date_range
@@ -65,12 +65,43 @@ def read_table(spark: SparkSession, target: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
+def _filesystem(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
 def exists(spark: SparkSession, target: str) -> bool:
-    try:
-        spark.read.parquet(target).schema
-        return True
-    except AnalysisException:
-        return False
+    """Whether the table folder exists (a metadata call, no listing job)."""
+    fs, path = _filesystem(spark, target)
+    return bool(fs.exists(path))
+
+
+def _partition_value(raw: str, dtype: T.DataType):
+    text = unquote(raw)
+    if text == "__HIVE_DEFAULT_PARTITION__":
+        return None
+    if isinstance(dtype, T.DateType):
+        return dt.date.fromisoformat(text)
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        return int(text)
+    return text
+
+
+def partition_values(spark: SparkSession, target: str, schema: T.StructType, columns: list[str]) -> set[tuple]:
+    """Values of the leading partition columns present as folders, read from
+    folder names with one glob (no files are opened)."""
+    if not exists(spark, target):
+        return set()
+    fs, path = _filesystem(spark, target.rstrip("/") + "/" + "/".join(f"{c}=*" for c in columns))
+    statuses = fs.globStatus(path) or []
+    types = {f.name: f.dataType for f in schema.fields}
+    out = set()
+    for st in statuses:
+        if not st.isDirectory():
+            continue
+        parts = str(st.getPath().toString()).rstrip("/").split("/")[-len(columns):]
+        out.add(tuple(_partition_value(p.split("=", 1)[1], types[c]) for p, c in zip(parts, columns)))
+    return out
 
 
 def partition_path(target: str, values: dict) -> str:
@@ -97,13 +128,10 @@ def empty_partitions(spark: SparkSession, target: str, partitions: list[dict], s
 
 
 def stored_values(spark: SparkSession, target: str, schema: T.StructType, columns: list[str], where=None) -> set[tuple]:
-    """Distinct partition values of the stored table (optionally filtered)."""
-    if not exists(spark, target):
-        return set()
-    df = read_table(spark, target, schema).select(*columns)
-    if where is not None:
-        df = df.where(where)
-    return {tuple(r) for r in df.distinct().collect()}
+    """Partition values of the stored table, optionally only those for which
+    ``where(values)`` holds (a Python predicate on the value tuple)."""
+    values = partition_values(spark, target, schema, columns)
+    return {v for v in values if where is None or where(v)}
 
 
 def replace_date_range(df: DataFrame, target: str, start, end, schema: T.StructType) -> None:
@@ -118,7 +146,7 @@ def replace_date_range(df: DataFrame, target: str, start, end, schema: T.StructT
     if outside:
         raise ValueError(f"new rows dated outside {lo}..{hi}")
     written = {r[0] for r in staged.select("event_date").distinct().collect()}
-    stored = stored_values(spark, target, schema, ["event_date"], F.col("event_date").between(F.lit(lo), F.lit(hi)))
+    stored = stored_values(spark, target, schema, ["event_date"], lambda v: v[0] is not None and lo <= v[0] <= hi)
     overwrite_partitions(staged, target)
     empty_partitions(spark, target, [{"event_date": d} for (d,) in sorted(stored) if d not in written], schema)
 
