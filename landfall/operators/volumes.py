@@ -43,10 +43,16 @@ def previous_day_volume(daily: DataFrame) -> DataFrame:
     return daily.withColumn("prev_day_row_count", F.lag("row_count").over(w))
 
 
-def join_daily_volumes(flat_daily: DataFrame, raw_daily: DataFrame) -> DataFrame:
-    """Every flat date with the export volumes of the same date, if any."""
-    return flat_daily.join(raw_daily, "event_date", "left").select(
-        "event_date", "weekday_num", F.col("row_count").alias("flat_row_count"), "raw_event_cnt", "raw_param_cnt"
+def join_daily_volumes(flat_daily: DataFrame, raw_daily: DataFrame, how: str = "left") -> DataFrame:
+    """Every flat date with the export volumes of the same date, if any.
+
+    ``how="full"`` also keeps export dates that have no flat rows at all,
+    which a flat-side join cannot show.
+    """
+    joined = flat_daily.join(raw_daily, "event_date", how)
+    weekday = F.coalesce(F.col("weekday_num"), F.dayofweek("event_date").cast("long"))
+    return joined.select(
+        "event_date", weekday.alias("weekday_num"), F.col("row_count").alias("flat_row_count"), "raw_event_cnt", "raw_param_cnt"
     )
 
 

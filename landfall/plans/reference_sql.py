@@ -681,3 +681,28 @@ QUERIES.update(
         "stream_daily_click_counts": STREAM_DAILY_CLICK_COUNTS,
     }
 )
+
+# Window edge loss: the script report over all history against the report
+# over the window's rows only, per key and count column.
+
+_COUNT_LIST = ", ".join(COUNT_COLUMNS)
+WINDOW_EDGE_LOSS = f"""
+WITH full_rows AS (
+  SELECT * FROM ({ATTRIBUTION_MART_SCRIPT_RULES}) m WHERE event_date BETWEEN {WINDOW_LO} AND {WINDOW_HI}
+),
+window_rows AS (
+  SELECT * FROM ({_mart("script", "win_flat", _WINDOW_FLAT)}) n
+),
+long_rows AS (
+  SELECT {KEYS}, measure, value, 'full' AS side FROM (UNPIVOT (SELECT {KEYS}, {_COUNT_LIST} FROM full_rows) ON {_COUNT_LIST} INTO NAME measure VALUE value)
+  UNION ALL
+  SELECT {KEYS}, measure, value, 'window' AS side FROM (UNPIVOT (SELECT {KEYS}, {_COUNT_LIST} FROM window_rows) ON {_COUNT_LIST} INTO NAME measure VALUE value)
+)
+SELECT {KEYS}, measure,
+       CAST(coalesce(sum(CASE WHEN side = 'full' THEN value END), 0) AS BIGINT) AS full_value,
+       CAST(coalesce(sum(CASE WHEN side = 'window' THEN value END), 0) AS BIGINT) AS window_value
+FROM long_rows
+GROUP BY {KEYS}, measure
+HAVING coalesce(sum(CASE WHEN side = 'full' THEN value END), 0) <> coalesce(sum(CASE WHEN side = 'window' THEN value END), 0)"""
+
+QUERIES["window_edge_loss"] = WINDOW_EDGE_LOSS

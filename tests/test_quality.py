@@ -93,3 +93,28 @@ def test_one_row_breaking_several_rules_appears_once_per_rule(mart):
         ("mart_session", "official_events", "invalid_range"),
         ("mart_session", "official_events", "sum_mismatch"),
     ]
+
+
+def test_reconcile_finds_a_lost_row_and_a_lost_day(spark):
+    from landfall.operators import events, volumes
+    from tests import fixtures as fx
+
+    # Made-up export: two shards of two hits with two parameters each.
+    rows = [
+        fx.export_row(d, d, i, "page_view", [("page_location", "/x", None), ("ga_session_id", None, 1)], user=f"u{i}")
+        for d in ("20261201", "20261202")
+        for i in (1, 2)
+    ]
+    export = fx.export_frame(spark, rows)
+    flat = events.flatten_params(export)
+    lost_row = flat.where("NOT (upid = 'u1' AND event_date = DATE'2026-12-01' AND params_key = 'page_location')")
+    lost_day = flat.where("event_date <> DATE'2026-12-02'")
+    raw = volumes.daily_raw_volume(export)
+
+    diffs = {r["event_date"].day: r["diff_from_raw_param_cnt"] for r in volumes.reconcile_raw_flat(volumes.daily_flat_volume(lost_row), raw).collect()}
+    assert diffs == {1: 1, 2: 0}
+    flat_side = volumes.join_daily_volumes(volumes.daily_flat_volume(lost_day), raw).collect()
+    both = volumes.join_daily_volumes(volumes.daily_flat_volume(lost_day), raw, how="full").collect()
+    assert [r["event_date"].day for r in flat_side] == [1]
+    assert sorted(r["event_date"].day for r in both) == [1, 2]
+    assert {r["event_date"].day: r["flat_row_count"] for r in both}[2] is None
