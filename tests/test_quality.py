@@ -4,8 +4,9 @@ import datetime as dt
 
 import pytest
 
-from landfall.operators import quality
+from landfall.operators import events, quality, volumes
 from landfall.schemas import mart_columns, mart_schema
+from tests import fixtures as fx
 
 DAY = dt.date(2026, 12, 1)
 
@@ -96,9 +97,6 @@ def test_one_row_breaking_several_rules_appears_once_per_rule(mart):
 
 
 def test_reconcile_finds_a_lost_row_and_a_lost_day(spark):
-    from landfall.operators import events, volumes
-    from tests import fixtures as fx
-
     # Made-up export: two shards of two hits with two parameters each.
     rows = [
         fx.export_row(d, d, i, "page_view", [("page_location", "/x", None), ("ga_session_id", None, 1)], user=f"u{i}")
