@@ -51,7 +51,7 @@ def flatten_params(export: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """
     p = F.col("p")
     return (
-        valid_date_rows(export)
+        valid_date_rows(runtime.spread(export))
         .select(*_event_fields(), *carry, F.explode("event_params").alias("p"))
         .select(
             "event_date",

@@ -44,20 +44,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than
     the cluster has cores.
 
     A table stored as a few large row groups is read by a few tasks, and
     the aggregate or write that follows would run in those tasks alone.
     Partitioning on the next operator's own keys adds no exchange beyond the
-    one it needs anyway. Input with many splits is left as it is and keeps
-    its map-side combining.
+    one it needs anyway; without keys the rows are dealt out evenly. Input
+    with many splits is left as it is and keeps its map-side combining.
     """
     spark = df.sparkSession
     if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
         return df
-    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *(keys or []))
 
 
 def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
