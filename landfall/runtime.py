@@ -52,10 +52,10 @@ def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     the aggregate or write that follows would run in those tasks alone.
     Partitioning on the next operator's own keys adds no exchange beyond the
     one it needs anyway; without keys the rows are dealt out evenly. Input
-    with many splits is left as it is and keeps its map-side combining.
+    with many splits, and streams, are left as they are.
     """
     spark = df.sparkSession
-    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+    if df.isStreaming or df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
         return df
     return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *(keys or []))
 
