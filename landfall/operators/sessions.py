@@ -145,3 +145,36 @@ def source_rule_diff(hits: DataFrame, spec: AttributionSpec = PRESET) -> DataFra
         )
         .where(F.col("entrance_source") != F.col("entrance_source_script"))
     )
+
+
+# Session sizes, in buckets of hits per session: 1, 2-5, 6-20, 21-100, 101-1000, more.
+SIZE_BOUNDS = (1, 5, 20, 100, 1000)
+
+
+def session_length_profile(hits: DataFrame, slice_micros: int = PRESET.slice_micros) -> DataFrame:
+    """How long sessions are: per bucket of hits per session, the number of
+    sessions and hits, the largest session, and the most time slices and
+    hours any session spans. Hits without a session key form the bucket
+    ``no_session``. Used to choose the anchor scan's slice width and to see
+    how skewed sessions are; two grouped aggregates, both combined map-side.
+    """
+    us = F.unix_micros(F.col("event_ts"))
+    per_session = hits.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_distinct(F.floor(us / F.lit(slice_micros))).alias("slices"),
+        ((F.max(us) - F.min(us)) / F.lit(3_600_000_000)).alias("hours"),
+    )
+    bucket = F.when(F.col(KEY).isNull(), F.lit("no_session"))
+    low = 1
+    for high in SIZE_BOUNDS:
+        label = f"{low}" if low == high else f"{low}-{high}"
+        bucket = bucket.when(F.col("hits") <= high, F.lit(label))
+        low = high + 1
+    bucket = bucket.otherwise(F.lit(f"{low}+"))
+    return per_session.groupBy(bucket.alias("hits_per_session")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("hits").cast("long").alias("hits"),
+        F.max("hits").cast("long").alias("largest_session_hits"),
+        F.max("slices").cast("long").alias("most_slices"),
+        F.round(F.max("hours"), 2).alias("longest_hours"),
+    )

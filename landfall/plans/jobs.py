@@ -155,6 +155,11 @@ def source_rule_diff(spark: SparkSession, root: str) -> DataFrame:
     return sessions.source_rule_diff(_hits(spark, root))
 
 
+def session_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and hits by session size, with the longest spans."""
+    return sessions.session_length_profile(_hits(spark, root))
+
+
 def visits_with_flags(spark: SparkSession, root: str) -> DataFrame:
     hits = _hits(spark, root)
     return funnel.visits_with_flags(

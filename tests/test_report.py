@@ -202,3 +202,10 @@ def test_context_days_matches_full_history_for_short_sessions(spark):
     full = refresh.window_rows_incremental(flat, sources, devices, as_of)
     padded = refresh.window_rows_incremental(flat, sources, devices, as_of, context_days=1)
     assert Counter(full.collect()) == Counter(padded.collect())
+
+
+def test_session_length_profile_on_golden(spark):
+    hits = build.hits_with_fields(fx.flat_frame(spark, fx.GOLDEN_HITS))
+    got = {r["hits_per_session"]: (r["sessions"], r["hits"]) for r in sessions.session_length_profile(hits).collect()}
+    # u1 has 8 hits and u2 6; u3 4 and u4 2; u6 1; u5 has no session id.
+    assert got == {"6-20": (2, 14), "2-5": (2, 6), "1": (1, 1), "no_session": (1, 1)}
