@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall import runtime
 from landfall.functions.url import contains_all
 from landfall.operators import sessions
 from landfall.schemas import REPORT_KEYS
@@ -156,3 +157,18 @@ def click_counts(flagged: DataFrame, spec: AttributionSpec = PRESET) -> DataFram
     Hits without a session key count under ``All`` with NULL device and source."""
     anchored = flagged.where(F.col("anchor_event_page").isNotNull())
     return _ordered(report_counts(anchored, spec, with_sessions=False), spec, False, True)
+
+
+def session_and_click_counts(flagged: DataFrame, spec: AttributionSpec = PRESET) -> tuple[DataFrame, DataFrame]:
+    """Both intermediate count tables from one pass over the anchored hits.
+
+    Hits with a session key always carry an entrance source and hits
+    without one never do, so the groups of keyed hits are exactly the rows
+    with a source: those rows are the session counts, and all rows are the
+    click counts. The combined counts (one row per group) are written once
+    and both tables read them.
+    """
+    anchored = flagged.where(F.col("anchor_event_page").isNotNull())
+    combined = runtime.materialize(report_counts(anchored, spec), "intermediate-counts")
+    keyed = combined.where(F.col("entrance_source").isNotNull())
+    return _ordered(keyed, spec, True, False), _ordered(combined, spec, False, True)

@@ -302,7 +302,7 @@ def check_rate_upper_bound(spark: SparkSession, root: str) -> DataFrame:
 
 def _int_layer(flat: DataFrame) -> DataFrame:
     flagged = build.flagged_events(flat, keyed_only=False)
-    return quality.int_layer_checks(funnel.funnel_session_counts(flagged), funnel.click_counts(flagged))
+    return quality.int_layer_checks(*funnel.session_and_click_counts(flagged))
 
 
 def int_layer_checks(spark: SparkSession, root: str) -> DataFrame:

@@ -191,7 +191,7 @@ def daily_refresh_run(
     refresh_mart_incremental(flat, source_master, device_master, mart_target, day, spec, flagged=flagged)
     mart = read_mart(spark, mart_target)
     violations = quality.union_violations(
-        quality.int_layer_checks(funnel.funnel_session_counts(flagged, spec), funnel.click_counts(flagged, spec), spec),
+        quality.int_layer_checks(*funnel.session_and_click_counts(flagged, spec), spec),
         quality.mart_layer_checks(mart, spec),
     )
     if checks_target:
