@@ -36,41 +36,41 @@ def measure_families(spec: AttributionSpec = PRESET) -> dict[str, list[tuple[str
 
 def segment_rules(spec: AttributionSpec, cols: dict[str, str]) -> dict[str, Column]:
     """The sum and containment rules of one measure, NULL counted as 0."""
-    total = cols[spec.segment_total]
-    a, b = (cols[p] for p in spec.segment_parts)
-    outer, inner = (cols[p] for p in spec.segment_nested)
+    z = {seg: _z(col) for seg, col in cols.items()}
+    total = z[spec.segment_total]
+    a, b = (z[p] for p in spec.segment_parts)
+    outer, inner = (z[p] for p in spec.segment_nested)
     return {
-        SUM_MISMATCH: _z(total) != _z(a) + _z(b),
-        INVALID_RANGE: (_z(total) < _z(a)) | (_z(total) < _z(b)) | (_z(outer) < _z(inner)),
+        SUM_MISMATCH: total != a + b,
+        INVALID_RANGE: (total < a) | (total < b) | (outer < inner),
     }
 
 
-def _explode_breaks(df: DataFrame, breaks: list[tuple[str, str, str, Column]], keep: list[str]) -> DataFrame:
-    """One row per (input row, broken rule): ``layer``, ``metric``,
-    ``error_type``, then the ``keep`` columns."""
+def _explode_breaks(df: DataFrame, breaks: list[tuple[str, str, str, Column]], keep: list[str], with_layer: bool = True) -> DataFrame:
+    """One row per (input row, broken rule): ``layer`` (unless left out),
+    ``metric``, ``error_type``, then the ``keep`` columns. ``inline`` emits
+    the broken rules' fields as columns in a single projection."""
     if not breaks:
         raise ValueError("no rules to check")
-    items = F.array(
-        *[
-            F.when(cond, F.struct(F.lit(layer).alias("layer"), F.lit(metric).alias("metric"), F.lit(err).alias("error_type")))
-            for layer, metric, err, cond in breaks
-        ]
-    )
-    return (
-        df.select(F.explode(F.array_compact(items)).alias("_b"), *keep)
-        .select(F.col("_b.layer").alias("layer"), F.col("_b.metric").alias("metric"), F.col("_b.error_type").alias("error_type"), *keep)
-    )
+
+    def fields(layer: str, metric: str, err: str) -> list[Column]:
+        head = [F.lit(layer).alias("layer")] if with_layer else []
+        return head + [F.lit(metric).alias("metric"), F.lit(err).alias("error_type")]
+
+    items = F.array(*[F.when(cond, F.struct(*fields(layer, metric, err))) for layer, metric, err, cond in breaks])
+    return df.select(F.inline(F.array_compact(items)), *keep)
 
 
 def segment_breaks(spec: AttributionSpec, kinds: dict[str, str], errors=(SUM_MISMATCH, INVALID_RANGE)) -> list:
     """Rules for the measure kinds present, labelled with their layer name."""
-    out = []
     fams = measure_families(spec)
-    for err in errors:
-        for kind, layer in kinds.items():
-            for label, cols in fams[kind]:
-                out.append((layer, label, err, segment_rules(spec, cols)[err]))
-    return out
+    rules = {(kind, label): segment_rules(spec, cols) for kind in kinds for label, cols in fams[kind]}
+    return [
+        (layer, label, err, rules[(kind, label)][err])
+        for err in errors
+        for kind, layer in kinds.items()
+        for label, _ in fams[kind]
+    ]
 
 
 def rate_breaks(spec: AttributionSpec, layer: str = "mart_rate") -> list:
@@ -83,18 +83,18 @@ def rate_breaks(spec: AttributionSpec, layer: str = "mart_rate") -> list:
 def check_segment_sum(mart: DataFrame, spec: AttributionSpec = PRESET) -> DataFrame:
     """Rows where All differs from login + UnloginAll, per measure."""
     breaks = segment_breaks(spec, {"session": "s", "click": "c"}, errors=(SUM_MISMATCH,))
-    return _explode_breaks(mart, breaks, mart.columns).drop("layer")
+    return _explode_breaks(mart, breaks, mart.columns, with_layer=False)
 
 
 def check_segment_containment(mart: DataFrame, spec: AttributionSpec = PRESET) -> DataFrame:
     """Rows where a segment count exceeds a segment containing it, per measure."""
     breaks = segment_breaks(spec, {"session": "s", "click": "c"}, errors=(INVALID_RANGE,))
-    return _explode_breaks(mart, breaks, mart.columns).drop("layer")
+    return _explode_breaks(mart, breaks, mart.columns, with_layer=False)
 
 
 def check_rate_bounds(mart: DataFrame, spec: AttributionSpec = PRESET) -> DataFrame:
     """Rows whose rates fall outside [0, 1]; NULL passes."""
-    return _explode_breaks(mart, rate_breaks(spec), mart.columns).drop("layer")
+    return _explode_breaks(mart, rate_breaks(spec), mart.columns, with_layer=False)
 
 
 def check_rate_upper_bound(mart: DataFrame, spec: AttributionSpec = PRESET) -> DataFrame:

@@ -18,10 +18,18 @@ LOAD_SHARD = "load_shard"
 FLAT_STORED_SCHEMA = T.StructType(FLAT_SCHEMA.fields + [T.StructField(LOAD_SHARD, T.StringType())])
 
 
+def is_stored_layout(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a flat table stored by ``event_date`` and
+    ``load_shard`` folders (checked on folder names, no files opened)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + f"/event_date=*/{LOAD_SHARD}=*")
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.globStatus(jvm_path))
+
+
 def read_flat(spark: SparkSession, path: str) -> DataFrame:
-    """Read a flat table, stored by the refresh jobs or delivered as is."""
-    found = spark.read.parquet(path).schema
-    if LOAD_SHARD in found.fieldNames():
+    """Read a flat table, stored by the refresh jobs or delivered as is,
+    with its fixed schema."""
+    if is_stored_layout(spark, path):
         return spark.read.schema(FLAT_STORED_SCHEMA).parquet(path).select(*FLAT_COLUMNS)
     return spark.read.schema(FLAT_SCHEMA).parquet(path)
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.sources import export as export_source
+from landfall.schemas import mart_schema
 from landfall.sources import flat as flat_source
 
 
@@ -30,10 +31,11 @@ class Tables:
         return flat_source.read_flat(self.spark, self.path("flat_params"))
 
     def mart(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("funnel_mart"))
+        """The stored report, read with its fixed schema (no inference pass)."""
+        return self.spark.read.schema(mart_schema()).parquet(self.path("funnel_mart"))
 
     def device_master(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("device_master"))
+        return self.spark.read.schema("device_category string").parquet(self.path("device_master"))
 
     def source_master(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("source_master"))
+        return self.spark.read.schema("entrance_source string").parquet(self.path("source_master"))
