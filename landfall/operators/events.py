@@ -90,7 +90,7 @@ def pivot_params(flat: DataFrame) -> DataFrame:
     key = F.col("params_key")
     # Values of keys the pivot never reads (titles, referrers, ...) are
     # blanked before the shuffle; every row still counts for the device.
-    flat = runtime.spread(flat, HIT_KEY).select(
+    flat = runtime.spread(flat).select(
         *HIT_KEY,
         "device_category",
         "params_key",

@@ -45,14 +45,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than
-    the cluster has cores.
+    """Deal the rows of ``df`` out over the cluster's cores when its scan has
+    fewer splits than there are cores.
 
     A table stored as a few large row groups is read by a few tasks, and
     the aggregate or write that follows would run in those tasks alone.
-    Partitioning on the next operator's own keys adds no exchange beyond the
-    one it needs anyway; without keys the rows are dealt out evenly. Input
-    with many splits, and streams, are left as they are.
+    Rows are dealt out evenly (or hashed on ``keys`` when given), so a hot
+    key or date is still split over all tasks and a following aggregate
+    combines its copies map-side. Input with many splits, and streams, are
+    left as they are.
     """
     spark = df.sparkSession
     if df.isStreaming or df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
