@@ -59,10 +59,27 @@ def dimension_spine(dates: DataFrame, sources: DataFrame, devices: DataFrame) ->
 
 def densify(spine: DataFrame, session_counts: DataFrame) -> DataFrame:
     """One row per counts row of a cell, or one NULL-page row for a cell
-    without pages. Counts whose device or source is not a cell drop."""
+    without pages. Counts whose device or source is not a cell drop.
+
+    Written as the counts rows whose cell is on the spine (a semi join: the
+    spine is broadcast when small, and a cell with very many pages can be
+    split by adaptive execution) plus the cells that have no counts (an
+    anti join against the distinct cells of the counts). A left outer join
+    of the spine to the counts gives the same rows, but cannot split a hot
+    cell, which sits on its non-preserved side.
+    """
     cells = ["event_date", "entrance_source", "device_category"]
     measures = [c for c in session_counts.columns if c not in REPORT_KEYS]
-    return spine.join(session_counts, cells, "left").select(*REPORT_KEYS, *measures)
+    types = dict(session_counts.dtypes)
+    with_pages = session_counts.join(spine, cells, "left_semi").select(*REPORT_KEYS, *measures)
+    empty = spine.join(session_counts.select(*cells).distinct(), cells, "left_anti").select(
+        "event_date",
+        "entrance_source",
+        F.lit(None).cast("string").alias("event_page_location"),
+        "device_category",
+        *[F.lit(None).cast(types[m]).alias(m) for m in measures],
+    )
+    return with_pages.unionByName(empty)
 
 
 def attach_click_counts(dense: DataFrame, click_counts: DataFrame) -> DataFrame:
@@ -156,5 +173,7 @@ def order_by_date(mart: DataFrame) -> DataFrame:
 
 def assemble(spine: DataFrame, counts: DataFrame, spec: AttributionSpec = PRESET) -> DataFrame:
     """Fused report tail: the counts already hold sessions and clicks per
-    cell and page, so one left join places them on the spine."""
+    cell and page, so they only need placing on the spine. The counts (one
+    row per cell and page) are written once, as densify reads them twice."""
+    counts = runtime.materialize(counts, "report-counts")
     return conform_schema(with_rates(zero_fill(densify(spine, counts), spec), spec), spec)
