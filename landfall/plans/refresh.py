@@ -61,7 +61,8 @@ def in_window(lo: dt.date, hi: dt.date):
 def store_flat(flat: DataFrame, target: str, load_shard: str = EARLIER_LOADS) -> None:
     """Writes a flat table as the refresh jobs store it."""
     rows = flat.select(*FLAT_COLUMNS).withColumn(LOAD_SHARD, F.lit(load_shard))
-    runtime.spread(rows).sortWithinPartitions("event_date").write.mode("overwrite").partitionBy("event_date", LOAD_SHARD).parquet(target)
+    # A coarsely split input is spread by date: one file per date folder.
+    runtime.spread(rows, ["event_date"]).sortWithinPartitions("event_date").write.mode("overwrite").partitionBy("event_date", LOAD_SHARD).parquet(target)
 
 
 def read_stored_flat(spark: SparkSession, target: str) -> DataFrame:
