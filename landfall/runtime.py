@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 def base_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if base:
-        return base.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        # The folder the cluster names; registering it lets checkpoint() use it.
+        sc.setCheckpointDir(named)
+        return (sc.getCheckpointDir() or named).rstrip("/")
     if sc.master.startswith("local"):
         base = tempfile.mkdtemp(prefix="landfall-")
         sc.setCheckpointDir(base)
