@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall import runtime
 from landfall.functions.dates import parse_yyyymmdd
 from landfall.functions.url import anchor_candidate, session_key, strip_query, utm_source
 from landfall.schemas import HIT_COLUMNS
@@ -90,7 +89,7 @@ def pivot_params(flat: DataFrame) -> DataFrame:
     key = F.col("params_key")
     # Values of keys the pivot never reads (titles, referrers, ...) are
     # blanked before the shuffle; every row still counts for the device.
-    flat = runtime.spread(flat).select(
+    flat = flat.select(
         *HIT_KEY,
         "device_category",
         "params_key",
