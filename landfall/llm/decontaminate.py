@@ -13,6 +13,7 @@ once for each id; repeated documents are each reported. Other columns are not re
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -146,11 +147,11 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Items]:
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """doc_id, item_id, start, end and edits of each benchmark item in a document."""
-    out = None
-    for items in _blocks(benchmark, block_chars):
+
+    def searched(items: Items) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
-        def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 texts = batch["text"].tolist()
                 for part in parts(texts):
@@ -158,23 +159,26 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK
                     found["doc_id"] = batch["doc_id"].iloc[part].take(found["doc_id"]).to_numpy()
                     yield found
 
-        schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, start long, end long, edits int"
-        found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(search, schema)
-        out = found if out is None else out.union(found)
-    return out
+        return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(search, schema)
+
+    types = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
+    schema = "doc_id {}, item_id {}, start long, end long, edits int".format(*types)
+    return reduce(DataFrame.union, map(searched, _blocks(benchmark, block_chars)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The documents without any benchmark item, with all columns as they were."""
-    for items in _blocks(benchmark, block_chars):
+
+    def cleaned(left: DataFrame, items: Items) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
-        def clean(batches: Iterator[pd.Series], shared=shared) -> Iterator[pd.Series]:
+        def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for batch in batches:
                 texts, out = batch.tolist(), np.ones(len(batch), bool)
                 for part in parts(texts):
                     out[[part.start + f[0] for f in find_items(texts[part], shared.value)]] = False
                 yield pd.Series(out)
 
-        docs = docs.where(F.pandas_udf(clean, "boolean")(F.coalesce("text", F.lit(""))))
-    return docs
+        return left.where(F.pandas_udf(clean, "boolean")(F.coalesce("text", F.lit(""))))
+
+    return reduce(cleaned, _blocks(benchmark, block_chars), docs)
