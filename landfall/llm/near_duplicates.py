@@ -14,6 +14,7 @@ if ids are missing or repeated. Other columns are not read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -83,30 +84,34 @@ def _bags(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _links(bags: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between texts of one band whose overlap is large enough.
 
-    Each text of a band is compared with one of them, the least or the greatest id.
-    Those too different from it go on among themselves, until none are left. So
-    a band of very many like texts costs one comparison for each.
+    Each text of a band is compared with one of them, the one that shares most
+    bands with others: among many edited copies this is the least edited one,
+    to which the others are closest. Texts that are still without a link then go on
+    among themselves, until this links no more. So a band of very many like texts
+    costs a few comparisons for each.
     """
     members = materialize(bags.select(F.explode("keys").alias("key"), F.col(ROW).alias("id")), "band-members")
+    sizes = members.groupBy(F.col("key").alias("k")).agg(F.count("*").alias("n")).where("n > 1")
+    shared = members.join(sizes, F.col("key") == F.col("k")).select("key", "id", "n")
+    weights = shared.groupBy(F.col("id").alias("of")).agg(F.sum("n").alias("weight"))
+    members = materialize(shared.join(weights, F.col("id") == F.col("of")).select("key", "id", F.struct("weight", "id").alias("rank")), "band-members")
     sets = bags.select(F.col(ROW).alias("of"), "bag")
-    links = None
+    rounds = []
     while True:
-        centre = F.when(F.col("key") % 2 == 0, F.min("id")).otherwise(F.max("id"))
-        centres = members.groupBy(F.col("key").alias("k")).agg(centre.alias("centre"), F.count("*").alias("n")).where("n > 1")
-        near = materialize(members.join(centres, F.col("key") == F.col("k")).where("id <> centre").select("key", "id", "centre"), "band-pairs")
-        if near.isEmpty():
-            return links if links is not None else near.select(F.col("id").alias("a"), F.col("centre").alias("b"))
+        centres = members.groupBy(F.col("key").alias("k")).agg(F.max("rank")["id"].alias("centre"))
+        near = members.join(centres, F.col("key") == F.col("k")).where("id <> centre")
         pairs = near.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
         left = pairs.join(sets.withColumnRenamed("bag", "x"), F.col("a") == F.col("of")).drop("of")
         sized = left.join(sets.withColumnRenamed("bag", "y"), F.col("b") == F.col("of")).select(
             "a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("total")
         )
-        judged = materialize(sized.select("a", "b", (F.col("common") >= similarity * (F.col("total") - F.col("common"))).alias("near")), "judged-pairs")
-        found = judged.where("near").select("a", "b")
-        links = found if links is None else links.union(found)
-        apart = judged.where("not near").select("a", "b")
-        on = (F.least("id", "centre") == F.col("a")) & (F.greatest("id", "centre") == F.col("b"))
-        members = near.join(apart, on, "left_semi").select("key", "id")
+        found = materialize(sized.where(F.col("common") >= similarity * (F.col("total") - F.col("common"))).select("a", "b"), "near-links")
+        rounds.append(found)
+        if found.isEmpty():
+            return reduce(DataFrame.union, rounds)
+        linked = found.select(F.explode(F.array("a", "b")).alias("done")).distinct()
+        tried = centres.select(F.col("centre").alias("done")).distinct()
+        members = materialize(members.join(linked.union(tried).distinct(), F.col("id") == F.col("done"), "left_anti"), "band-members")
 
 
 def classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
