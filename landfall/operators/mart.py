@@ -16,11 +16,6 @@ from landfall.functions.rates import half_up_rate
 from landfall.schemas import REPORT_KEYS, column_descriptions, mart_schema
 from landfall.spec import PRESET, AttributionSpec
 
-# Dimension tables are small by nature; the spine refuses larger ones rather
-# than multiplying the dates by an unbounded list.
-MAX_DIMENSION_VALUES = 10_000
-
-
 def observed_dates(flat: DataFrame) -> DataFrame:
     """Every date with any flat row (anchored or not); no gap filling."""
     return flat.select("event_date").distinct()
@@ -34,27 +29,10 @@ def device_dimension(device_master: DataFrame) -> DataFrame:
     return device_master.select(F.col("device_category").cast("string"))
 
 
-def dimension_values(dim: DataFrame, column: str, limit: int = MAX_DIMENSION_VALUES) -> list:
-    """The values of a dimension table, checked to be at most ``limit``."""
-    rows = dim.select(column).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"dimension {column} has more than {limit} values")
-    return [r[0] for r in rows]
-
-
 def dimension_spine(dates: DataFrame, sources: DataFrame, devices: DataFrame) -> DataFrame:
-    """Every (date, source, device) cell.
-
-    The two fixed dimensions are bounded lists, so each date row is expanded
-    with them in place (``explode`` of literal arrays) instead of joining;
-    the spine stays partitioned like the date dimension.
-    """
-    src = dimension_values(sources, "entrance_source")
-    dev = dimension_values(devices, "device_category")
-    return (
-        dates.select("event_date", F.explode(F.array(*[F.lit(v).cast("string") for v in src])).alias("entrance_source"))
-        .select("event_date", "entrance_source", F.explode(F.array(*[F.lit(v).cast("string") for v in dev])).alias("device_category"))
-    )
+    """Every (date, source, device) cell: by definition the product of the three."""
+    cells = dates.select("event_date").crossJoin(sources.select("entrance_source"))
+    return cells.crossJoin(devices.select("device_category"))
 
 
 def densify(spine: DataFrame, session_counts: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ rows and is kept for tests and for publishing intermediate views.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators import attribution, events, funnel, mart, sessions
@@ -59,14 +59,23 @@ def spine(flat: DataFrame, source_master: DataFrame, device_master: DataFrame) -
     )
 
 
-def report_counts(flat: DataFrame, spec: AttributionSpec = PRESET, rules: str = "model", flagged: DataFrame | None = None) -> DataFrame:
+def in_dates(dates: tuple | None) -> Column:
+    """Whether a row's date lies in the range; every row does without one."""
+    return F.lit(True) if dates is None else F.col("event_date").between(F.lit(dates[0]), F.lit(dates[1]))
+
+
+def report_counts(
+    flat: DataFrame, spec: AttributionSpec = PRESET, rules: str = "model", flagged: DataFrame | None = None, dates: tuple | None = None
+) -> DataFrame:
     """Counts per cell and page. ``flagged`` reuses anchored, flagged hits of
-    ``flat`` computed with the same rules (hits without a key are dropped)."""
+    ``flat`` computed with the same rules (hits without a key are dropped).
+    Only hits in ``dates`` are counted; their anchors and session attributes
+    still come from all of ``flat``."""
     if flagged is None:
         flagged = flagged_events(flat, spec, rules)
     else:
         flagged = flagged.where(F.col(sessions.KEY).isNotNull())
-    return funnel.report_counts(flagged, spec)
+    return funnel.report_counts(flagged.where(in_dates(dates)), spec)
 
 
 def attribution_mart(
@@ -76,10 +85,13 @@ def attribution_mart(
     spec: AttributionSpec = PRESET,
     rules: str = "model",
     flagged: DataFrame | None = None,
+    dates: tuple | None = None,
 ) -> DataFrame:
-    """The 40-column report over all of ``flat``. ``rules='script'`` reads
-    entrance sources the script's way (utm_source values on any page)."""
-    return mart.assemble(spine(flat, source_master, device_master), report_counts(flat, spec, rules, flagged), spec)
+    """The 40-column report over all of ``flat``, or its rows in the range
+    ``dates``. ``rules='script'`` reads entrance sources the script's way
+    (utm_source values on any page)."""
+    cells = spine(flat.where(in_dates(dates)), source_master, device_master)
+    return mart.assemble(cells, report_counts(flat, spec, rules, flagged, dates), spec)
 
 
 def attribution_mart_staged(
@@ -164,8 +176,8 @@ def publish_views(
     ``hits``, ``anchored_events``, ``session_flags``, ``session_counts``,
     ``click_counts`` and ``attribution_mart`` (each name after ``prefix``).
 
-    The views share one anchor scan; they are lazy, so querying one view
-    computes only what it needs.
+    The anchor scans run and are stored when the views are registered; the
+    counts above them are computed by the queries.
     """
     hits = hits_with_fields(flat, spec)
     flagged = flagged_events(flat, spec, keyed_only=False)

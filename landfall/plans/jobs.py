@@ -45,15 +45,21 @@ def _as_of(t: Tables, as_of) -> dt.date:
     return as_date(as_of) if as_of is not None else default_as_of(t.flat())
 
 
+def _bounds(t: Tables, start, end) -> tuple[dt.date, dt.date]:
+    """The given bounds; the refresh window's in place of an absent one."""
+    if start is not None and end is not None:
+        return as_date(start), as_date(end)
+    lo, hi = window_bounds(_as_of(t, None))
+    return (lo if start is None else as_date(start)), (hi if end is None else as_date(end))
+
+
 # Export and flat table -----------------------------------------------------
 
 
 def scan_date_shards_job(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    """Export shards of an inclusive range; by default the refresh window."""
+    """Export shards of an inclusive range; an absent bound is the refresh window's."""
     t = Tables(spark, root)
-    if start is None or end is None:
-        start, end = window_bounds(_as_of(t, None))
-    return scan_date_shards(t.export(), start, end)
+    return scan_date_shards(t.export(), *_bounds(t, start, end))
 
 
 def project_event_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -65,11 +71,8 @@ def flatten_params(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_flat_range_job(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    """The flat table bounded to start..end; by default the refresh window."""
-    t = Tables(spark, root)
-    if start is None and end is None:
-        start, end = window_bounds(_as_of(t, None))
-    return scan_flat_range(t.flat(), start, end)
+    """The flat table from start to end; an absent bound imposes nothing."""
+    return scan_flat_range(Tables(spark, root).flat(), start, end)
 
 
 def pivot_params(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +195,10 @@ def _mart_inputs(spark: SparkSession, root: str):
 
 
 def attribution_mart(spark: SparkSession, root: str) -> DataFrame:
-    return build.attribution_mart(*_mart_inputs(spark, root))
+    """The full report, stored by date and sorted by page and device in each date, as read back."""
+    target = runtime.fresh_dir(spark, "mart")
+    refresh.store_mart(build.attribution_mart(*_mart_inputs(spark, root)), target)
+    return mart.conform_schema(refresh.read_mart(spark, target))
 
 
 def attribution_mart_script_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -203,9 +209,7 @@ def mart_without_filler(spark: SparkSession, root: str, as_of=None) -> DataFrame
     """Window rows of the full build as the model's incremental filter returns them."""
     flat, sm, dm = _mart_inputs(spark, root)
     lo, hi = window_bounds(as_of if as_of is not None else default_as_of(flat))
-    return build.attribution_mart(flat, sm, dm).where(
-        F.col("event_date").between(F.lit(lo), F.lit(hi)) & F.col("event_page_location").isNotNull()
-    )
+    return build.attribution_mart(flat, sm, dm, dates=(lo, hi)).where(F.col("event_page_location").isNotNull())
 
 
 def observed_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -388,7 +392,7 @@ def _stage_flat(t: Tables, work: str) -> str:
 def write_clustered(spark: SparkSession, root: str) -> DataFrame:
     """Full report build written by date, sorted by page and device in each date."""
     target = runtime.fresh_dir(spark, "mart-clustered")
-    refresh.store_mart(attribution_mart(spark, root), target)
+    refresh.store_mart(build.attribution_mart(*_mart_inputs(spark, root)), target)
     return refresh.read_mart(spark, target)
 
 
@@ -396,13 +400,10 @@ def overwrite_partitions(spark: SparkSession, root: str, start=None, end=None) -
     """Overwrite the stored report's dates present among the full build's
     rows of start..end (by default the refresh window)."""
     t = Tables(spark, root)
-    if start is None or end is None:
-        start, end = window_bounds(_as_of(t, None))
+    start, end = _bounds(t, start, end)
     work = runtime.fresh_dir(spark, "overwrite-partitions")
     target = _stage_mart(t, work)
-    new = build.attribution_mart(t.flat(), t.source_master(), t.device_master()).where(
-        F.col("event_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
-    )
+    new = build.attribution_mart(t.flat(), t.source_master(), t.device_master(), dates=(start, end))
     sinks.overwrite_partitions(new, target)
     return refresh.read_mart(spark, target)
 
@@ -411,13 +412,10 @@ def replace_date_range(spark: SparkSession, root: str, start=None, end=None) ->
     """Replace the stored report's dates start..end with the full build's
     rows of those dates, emptying dates without rows."""
     t = Tables(spark, root)
-    if start is None or end is None:
-        start, end = window_bounds(_as_of(t, None))
+    start, end = _bounds(t, start, end)
     work = runtime.fresh_dir(spark, "replace-range")
     target = _stage_mart(t, work)
-    new = build.attribution_mart(t.flat(), t.source_master(), t.device_master()).where(
-        F.col("event_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
-    )
+    new = build.attribution_mart(t.flat(), t.source_master(), t.device_master(), dates=(start, end))
     sinks.replace_date_range(new, target, start, end, refresh.MART_SCHEMA)
     return refresh.read_mart(spark, target)
 
@@ -474,7 +472,7 @@ def daily_refresh_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     work = runtime.fresh_dir(spark, "daily-run")
     flat_target, mart_target = _stage_flat(t, work), _stage_mart(t, work)
     refresh.daily_refresh_run(
-        t.export(), t.source_master(), t.device_master(), flat_target, mart_target, day, checks_target=f"{work}/violations"
+        t.export(), t.source_master(), t.device_master(), flat_target, mart_target, day, f"{work}/violations", f"{work}/quarantine"
     )
     return refresh.read_mart(spark, mart_target)
 
@@ -488,7 +486,7 @@ def backfill_refresh_range(spark: SparkSession, root: str, first=None, last=None
     work = runtime.fresh_dir(spark, "backfill")
     flat_target, mart_target = _stage_flat(t, work), _stage_mart(t, work)
     refresh.backfill_refresh_range(
-        t.export(), t.source_master(), t.device_master(), flat_target, mart_target, first, last, progress=f"{work}/progress"
+        t.export(), t.source_master(), t.device_master(), flat_target, mart_target, first, last, f"{work}/progress", f"{work}/checks"
     )
     return refresh.read_mart(spark, mart_target)
 
@@ -498,7 +496,7 @@ def window_edge_loss(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     flat, sm, dm = _mart_inputs(spark, root)
     day = as_date(as_of) if as_of is not None else default_as_of(flat)
     lo, hi = refresh.window(day)
-    full = build.attribution_mart(flat, sm, dm, rules="script").where(refresh.in_window(lo, hi))
+    full = build.attribution_mart(flat, sm, dm, rules="script", dates=(lo, hi))
     windowed = refresh.window_rows_script(flat, sm, dm, day)
     return diagnostics.measure_differences(full, windowed)
 
@@ -510,7 +508,7 @@ def incremental_vs_full_check(spark: SparkSession, root: str, as_of=None) -> Dat
     day = _as_of(t, as_of)
     lo, hi = refresh.window(day)
     refreshed = refresh_mart_incremental(spark, root, day)
-    full = build.attribution_mart(t.flat(), t.source_master(), t.device_master())
+    full = build.attribution_mart(t.flat(), t.source_master(), t.device_master(), dates=(lo, hi))
     return diagnostics.incremental_vs_full(refreshed, full, mart.conform_schema(t.mart()), lo, hi)
 
 

@@ -528,7 +528,7 @@ FROM funnel_mart"""
 WINDOW_LO, WINDOW_HI = f"({AS_OF} - 7)", f"({AS_OF} - 2)"
 SHARD_IN_WINDOW = f"{VALID_DATE.format(c='shard_date')} BETWEEN {WINDOW_LO} AND {WINDOW_HI}"
 SCAN_DATE_SHARDS = f"SELECT * FROM export_events WHERE {SHARD_IN_WINDOW}"
-SCAN_FLAT_RANGE = f"SELECT * FROM flat_params WHERE event_date BETWEEN {WINDOW_LO} AND {WINDOW_HI}"
+SCAN_FLAT_RANGE = "SELECT * FROM flat_params"
 
 _FLAT_COLUMNS = (
     "event_date, upid, event_name, device_category, event_ts, params_key, string_value, int_value, "

@@ -61,8 +61,7 @@ def in_window(lo: dt.date, hi: dt.date):
 def store_flat(flat: DataFrame, target: str, load_shard: str = EARLIER_LOADS) -> None:
     """Writes a flat table as the refresh jobs store it."""
     rows = flat.select(*FLAT_COLUMNS).withColumn(LOAD_SHARD, F.lit(load_shard))
-    # A coarsely split input is spread by date: one file per date folder.
-    runtime.spread(rows, ["event_date"]).sortWithinPartitions("event_date").write.mode("overwrite").partitionBy("event_date", LOAD_SHARD).parquet(target)
+    rows.sortWithinPartitions("event_date").write.mode("overwrite").partitionBy("event_date", LOAD_SHARD).parquet(target)
 
 
 def read_stored_flat(spark: SparkSession, target: str) -> DataFrame:
@@ -145,7 +144,7 @@ def window_rows_incremental(
         pad = dt.timedelta(days=context_days)
         flat = flat.where(F.col("event_date").between(F.lit(lo - pad), F.lit(hi + pad)))
         flagged = None
-    rows = build.attribution_mart(flat, source_master, device_master, spec, flagged=flagged).where(in_window(lo, hi))
+    rows = build.attribution_mart(flat, source_master, device_master, spec, flagged=flagged, dates=(lo, hi))
     return rows if keep_filler else rows.where(F.col("event_page_location").isNotNull())
 
 
@@ -174,6 +173,7 @@ def daily_refresh_run(
     mart_target: str,
     as_of=None,
     checks_target: str | None = None,
+    quarantine: str | None = None,
     spec: AttributionSpec = PRESET,
 ) -> RunResult:
     """Flat refresh, then incremental report refresh on the flat table just
@@ -181,11 +181,12 @@ def daily_refresh_run(
 
     ``as_of`` defaults to today's Asia/Tokyo date. Violations are written
     to ``checks_target``; any violation marks the run failed, and the
-    written tables stay in place.
+    written tables stay in place. Export rows with a bad date are written to
+    ``quarantine`` with the reason.
     """
     spark = export.sparkSession
     day = as_date(as_of) if as_of is not None else tokyo_today()
-    refresh_flat(export, flat_target, day, spec=spec)
+    refresh_flat(export, flat_target, day, quarantine, spec)
     flat = read_stored_flat(spark, flat_target)
     # One anchor scan serves the report (keyed hits) and the checks (all hits).
     flagged = build.flagged_events(flat, spec, keyed_only=False)
@@ -214,11 +215,13 @@ def backfill_refresh_range(
     first,
     last,
     progress: str,
+    checks: str | None = None,
     spec: AttributionSpec = PRESET,
 ) -> list[RunResult]:
     """Runs the daily run for each as_of from first to last, in order.
 
-    After each finished day a marker row goes to ``progress``; a restart
+    Each day's violations and quarantined rows go to folders of that day under
+    ``checks`` (by default beside the report). After each finished day a marker row goes to ``progress``; a restart
     skips the days already marked and reruns the first unfinished one,
     which is safe since each daily run is idempotent.
     """
@@ -229,7 +232,10 @@ def backfill_refresh_range(
     for day in days:
         if day in done:
             continue
-        results.append(daily_refresh_run(export, source_master, device_master, flat_target, mart_target, day, spec=spec))
+        own = f"{checks or mart_target + '_checks'}/{day.isoformat()}"
+        results.append(
+            daily_refresh_run(export, source_master, device_master, flat_target, mart_target, day, f"{own}/violations", f"{own}/quarantine", spec)
+        )
         marker = T.StructType([T.StructField("as_of", T.DateType()), T.StructField("passed", T.BooleanType())])
         spark.createDataFrame([(day, results[-1].passed)], marker).write.mode("append").parquet(progress)
     return results

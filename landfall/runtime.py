@@ -48,23 +48,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Deal the rows of ``df`` out over the cluster's cores when its scan has
-    fewer splits than there are cores.
-
-    A table stored as a few large row groups is read by a few tasks, and
-    the aggregate or write that follows would run in those tasks alone.
-    Rows are dealt out evenly (or hashed on ``keys`` when given), so a hot
-    key or date is still split over all tasks and a following aggregate
-    combines its copies map-side. Input with many splits, and streams, are
-    left as they are.
-    """
-    spark = df.sparkSession
-    if df.isStreaming or df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return df
-    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *(keys or []))
-
-
 def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
     """Settings the jobs are designed for: UTC session time, adaptive execution
     with skew-join splitting and partition coalescing."""

@@ -9,6 +9,8 @@ second.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,23 +47,41 @@ def check_schema(found: T.StructType, expected: T.StructType) -> None:
         raise SchemaMismatch("export layout changed: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, files: list[str], schema: T.StructType) -> None:
+    """Raise unless every file has the expected columns.
+
+    Files in folders by shard are written together, so one file of each
+    shard is looked at there, and without the column that the folder names.
+    """
+    own = T.StructType([f for f in schema.fields if f.name != "shard_date"])
+    by_shard: dict[str, str] = {}
+    for file in files:
+        folder = file.rpartition("/")[0]
+        by_shard.setdefault(folder if "shard_date=" in folder else file, file)
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        found = pool.map(lambda file: spark.read.parquet(file).schema, by_shard.values())
+        for folder, layout in zip(by_shard, found, strict=True):
+            check_schema(layout, own if "shard_date=" in folder else schema)
+
+
 def read_export(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
-    """Read the export with the fixed nested schema, failing on a layout change.
+    """Read the export with the fixed nested schema.
 
-    Only file footers are read to check the layout; rows are then read with
-    the fixed schema, so column pruning reaches nested fields.
+    The scans of date shards check the layout of the files that they read,
+    and fail on a change before any row is read.
     """
-    check_schema(spark.read.parquet(path).schema, schema)
     return spark.read.schema(schema).parquet(path)
 
 
 def scan_date_shards(export: DataFrame, start, end) -> DataFrame:
     """Rows of the shards dated start..end inclusive, all columns unchanged.
 
-    ``start > end`` is an error. Dates of the range without rows add nothing;
+    Raises if a file to be read lacks a column. ``start > end`` is an error. Dates of the range without rows add nothing;
     rows are not filtered on their own ``event_date``.
     """
     suffixes = [shard_suffix(d) for d in date_range(start, end)]
+    files = [f for f in export.inputFiles() if "shard_date=" not in f or any(f"shard_date={s}/" in f for s in suffixes)]
+    check_files(export.sparkSession, files, EXPORT_SCHEMA)
     return export.where(F.col("shard_date").isin(suffixes))
 
 

@@ -60,6 +60,11 @@ def overwrite_partitions(df: DataFrame, target: str, partitions: Iterable[str] =
     )
 
 
+def read_or_empty(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The table at ``target``, or no rows while nothing has been written there."""
+    return read_table(spark, target, schema) if exists(spark, target) else spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """A stored table with its columns in schema order."""
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall import runtime
 from landfall.functions.dates import parse_yyyymmdd
 from landfall.operators import funnel
 from landfall.operators.validation import tokyo_moment, upload_micros
@@ -57,43 +58,47 @@ def daily_counts(hits: DataFrame, spec: AttributionSpec = PRESET) -> DataFrame:
 
 
 def stream_daily_click_counts(
-    spark: SparkSession, export_path: str, target: str, checkpoint: str, spec: AttributionSpec = PRESET, late_days: int = 2
+    spark: SparkSession,
+    export_path: str,
+    target: str,
+    checkpoint: str,
+    spec: AttributionSpec = PRESET,
+    late_days: int = 2,
+    files_per_trigger: int = 1_000,
 ) -> DataFrame:
     """Runs the click stream over everything available and returns the
     counts per (event_date, click) with at least one click.
 
-    Rows of one hit (same browser, date, time and name) merge in a
-    streaming aggregate that keeps their largest class list; its state is
-    dropped ``late_days + 2`` days of hit time after the hit, once no
-    on-time copy can still arrive. The lateness rule itself is applied per
-    row from the upload time. Each trigger replaces its hits in a hit table
-    stored by date and recounts only the dates it touched.
+    Rows of one hit (same browser, date, time and name) are one hit with
+    their largest class list. Each trigger merges its on-time hits into a hit
+    table stored by date and counts the dates it touched anew. Only the upload
+    time decides what is late, so the order of the files doesn't matter.
     """
-    raw = read_export_stream(spark, export_path).withColumnRenamed("event_date", "event_date_raw")
+    raw = read_export_stream(spark, export_path, files_per_trigger).withColumnRenamed("event_date", "event_date_raw")
     raw = raw.withColumn("event_ts", F.timestamp_micros(F.col("event_timestamp")))
-    hits = (
-        on_time_hits(raw, late_days)
-        .withWatermark("event_ts", f"{late_days + 2} days")
-        .groupBy(*HIT_KEY, "event_ts")
-        .agg(F.max("Click_Classes").alias("Click_Classes"))
-    )
     hit_table = f"{target}_hits"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.replace_groups(batch, hit_table, HIT_KEY, "event_date", HIT_SCHEMA)
-        dates = [r[0] for r in batch.select("event_date").distinct().collect()]
-        if dates:
-            stored = sinks.read_table(spark, hit_table, HIT_SCHEMA).where(F.col("event_date").isin(dates))
-            sinks.replace_groups(daily_counts(stored, spec), target, ["event_date"], "event_date", RESULT)
+        new = runtime.materialize(batch.select(*HIT_SCHEMA.fieldNames()), "click-hits")
+        dates = [r[0] for r in new.select("event_date").distinct().collect()]
+        if not dates:
+            return
+        stored = sinks.read_or_empty(spark, hit_table, HIT_SCHEMA).where(F.col("event_date").isin(dates))
+        merged = runtime.materialize(stored.union(new).groupBy(*HIT_KEY).agg(F.max("Click_Classes").alias("Click_Classes")), "click-hits")
+        sinks.overwrite_partitions(merged, hit_table, cluster=None)
+        counts = runtime.materialize(daily_counts(merged, spec), "click-counts")
+        counted = {r[0] for r in counts.select("event_date").distinct().collect()}
+        sinks.overwrite_partitions(counts, target, cluster=None)
+        # A date whose clicks are gone loses its old counts too.
+        stale = sinks.stored_values(spark, target, RESULT, ["event_date"], lambda v: v[0] in set(dates) - counted)
+        sinks.empty_partitions(spark, target, [{"event_date": d} for d, in sorted(stale)], RESULT)
 
     query = (
-        hits.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        on_time_hits(raw, late_days)
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not sinks.exists(spark, target):
-        return spark.createDataFrame([], RESULT)
-    return sinks.read_table(spark, target, RESULT)
+    return sinks.read_or_empty(spark, target, RESULT)

@@ -10,7 +10,7 @@ from landfall.schemas import FLAT_COLUMNS, FLAT_SCHEMA
 from landfall.streaming.source import read_export_stream
 
 
-def stream_flatten_params(spark: SparkSession, export_path: str, sink: str, quarantine: str, checkpoint: str) -> DataFrame:
+def stream_flatten_params(spark: SparkSession, export_path: str, sink: str, quarantine: str, checkpoint: str, files_per_trigger: int = 1_000) -> DataFrame:
     """Flattens every export row available, appending to ``sink``.
 
     Two queries read the same stream: one appends flat rows to a Parquet
@@ -20,7 +20,7 @@ def stream_flatten_params(spark: SparkSession, export_path: str, sink: str, quar
     offsets, so a restart replays neither lost nor repeated rows.
     Returns the sink's content.
     """
-    flat = events.flatten_params(read_export_stream(spark, export_path))
+    flat = events.flatten_params(read_export_stream(spark, export_path, files_per_trigger))
     flat_query = (
         flat.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/flat")
@@ -29,7 +29,7 @@ def stream_flatten_params(spark: SparkSession, export_path: str, sink: str, quar
         .trigger(availableNow=True)
         .start(sink)
     )
-    bad = validation.export_violations(read_export_stream(spark, export_path)).where(
+    bad = validation.export_violations(read_export_stream(spark, export_path, files_per_trigger)).where(
         F.col("rule") == validation.BAD_EVENT_DATE
     )
     bad_query = (

@@ -78,9 +78,9 @@ def touched_hits(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     ).select(*HIT_COLUMNS)
 
 
-def _run(spark: SparkSession, export_path: str, checkpoint: str, step) -> None:
+def _run(spark: SparkSession, export_path: str, checkpoint: str, files_per_trigger: int, step) -> None:
     query = (
-        row_hits(read_export_stream(spark, export_path))
+        row_hits(read_export_stream(spark, export_path, files_per_trigger))
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(step)
         .trigger(availableNow=True)
@@ -96,7 +96,13 @@ ANCHOR_SCHEMA = T.StructType(
 
 
 def stream_anchor_attribution(
-    spark: SparkSession, export_path: str, store: str, target: str, checkpoint: str, spec: AttributionSpec = PRESET
+    spark: SparkSession,
+    export_path: str,
+    store: str,
+    target: str,
+    checkpoint: str,
+    spec: AttributionSpec = PRESET,
+    files_per_trigger: int = 1_000,
 ) -> DataFrame:
     """Runs the anchor stream over everything available and returns the
     anchored hits (the columns of ``attribution.attribute_to_anchor``)."""
@@ -106,8 +112,8 @@ def stream_anchor_attribution(
         anchored = attribution.anchor_scan(hits, spec).withColumn(USER_BUCKET, user_bucket())
         sinks.replace_groups(anchored, target, ["upid"], USER_BUCKET, ANCHOR_SCHEMA)
 
-    _run(spark, export_path, checkpoint, step)
-    return sinks.read_table(spark, target, ANCHOR_SCHEMA).select(*ANCHORED_COLUMNS)
+    _run(spark, export_path, checkpoint, files_per_trigger, step)
+    return sinks.read_or_empty(spark, target, ANCHOR_SCHEMA).select(*ANCHORED_COLUMNS)
 
 
 def _parts_schema(spec: AttributionSpec) -> T.StructType:
@@ -119,7 +125,13 @@ def _parts_schema(spec: AttributionSpec) -> T.StructType:
 
 
 def stream_session_flags(
-    spark: SparkSession, export_path: str, store: str, target: str, checkpoint: str, spec: AttributionSpec = PRESET
+    spark: SparkSession,
+    export_path: str,
+    store: str,
+    target: str,
+    checkpoint: str,
+    spec: AttributionSpec = PRESET,
+    files_per_trigger: int = 1_000,
 ) -> DataFrame:
     """Runs the attribute stream over everything available and returns the
     attributes per session key (the NULL key as one row)."""
@@ -130,8 +142,8 @@ def stream_session_flags(
         parts = hits.groupBy("upid", sessions.KEY).agg(*sessions.part_aggregates(spec)).withColumn(USER_BUCKET, user_bucket())
         sinks.replace_groups(parts, target, ["upid"], USER_BUCKET, schema)
 
-    _run(spark, export_path, checkpoint, step)
-    parts = sinks.read_table(spark, target, schema)
+    _run(spark, export_path, checkpoint, files_per_trigger, step)
+    parts = sinks.read_or_empty(spark, target, schema)
     return parts.groupBy(sessions.KEY).agg(*sessions.part_aggregates(spec, reduced=True)).select(
         sessions.KEY, *sessions.flag_columns(spec)
     )

@@ -17,7 +17,7 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(jvm_path).isDirectory()
 
 
-def read_export_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def read_export_stream(spark: SparkSession, path: str, files_per_trigger: int = 1_000) -> DataFrame:
     """Export rows as a stream with the fixed nested schema.
 
     A folder is watched for new files; a single file is read through its
