@@ -87,36 +87,69 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
-def _search(length: int):
-    """A task's search: rows (row, hash, first, piece, split) in order of hash to spans, and string hashes of split groups."""
+def _search(length: int, bins: int):
+    """A task's search: rows (row, hash, first, piece, split) in order of hash to spans.
+
+    For split groups it also gives the hashes of their different strings with
+    their places, dealt over ``bins``, one row for each.
+    """
+
+    def found(held: list[tuple]) -> pd.DataFrame:
+        spans, strings, rows, places = [], [], [], []
+        again, first = repeated_starts([h[3] for h in held], length)
+        for (row, _, at, piece, split), here, new in zip(held, again, first, strict=True):
+            begin, end = _runs(here)
+            spans.extend((row, at + a, at + b - 1 + length) for a, b in zip(begin.tolist(), end.tolist(), strict=True))
+            if split:
+                open_starts = np.flatnonzero(new | (~here & (np.arange(len(here)) <= len(piece) - length)))
+                strings.extend(xxhash.xxh3_128_digest(piece[a : a + length]) for a in open_starts.tolist())
+                rows.append(np.full(len(open_starts), row))
+                places.append(open_starts + at)
+        out = pd.DataFrame(spans, columns=["row", "start", "end"]).assign(bin=None, strings=None, rows=None, places=None)
+        if not strings:
+            return out
+        code = np.frombuffer(b"".join(strings), np.int64).reshape(-1, 2)
+        bin_of = code[:, 0] % bins
+        order = np.argsort(bin_of, kind="stable")
+        used, begin = np.unique(bin_of[order], return_index=True)
+        deal = lambda x: np.split(x[order], begin[1:])
+        columns = {"bin": used, "strings": [x.ravel() for x in deal(code)], "rows": deal(np.concatenate(rows)), "places": deal(np.concatenate(places))}
+        return pd.concat([out.astype(object), pd.DataFrame(columns).assign(row=None, start=None, end=None).astype(object)])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple] = []
         size = 0
-
-        def found() -> pd.DataFrame:
-            out = []
-            again, first = repeated_starts([h[3] for h in held], length)
-            for (row, _, at, piece, split), here, new in zip(held, again, first, strict=True):
-                begin, end = _runs(here)
-                out.extend((row, at + a, at + b - 1 + length, None) for a, b in zip(begin.tolist(), end.tolist(), strict=True))
-                if split:
-                    out.extend((row, at + a, at + a + length, xxhash.xxh3_128_digest(piece[a : a + length])) for a in np.flatnonzero(new | ~here & (np.arange(len(here)) <= len(piece) - length)).tolist())
-            return pd.DataFrame(out, columns=["row", "start", "end", "string"])
-
         for batch in batches:
             for item in batch.itertuples(index=False, name=None):
                 if size > ARRAY_BYTES and item[1] != held[-1][1]:
-                    yield found()
+                    yield found(held)
                     held, size = [], 0
                 held.append(item)
                 size += len(item[3])
         if held:
-            yield found()
+            yield found(held)
 
     return search
 
 
+def _join_split(length: int):
+    """Spans of the strings that several parts of split groups report, for one bin."""
+
+    def join(group: pd.DataFrame) -> pd.DataFrame:
+        code = np.concatenate([np.asarray(x).reshape(-1, 2) for x in group["strings"]])
+        row, place = (np.concatenate([*group[c]]) for c in ("rows", "places"))
+        _, kind, times = np.unique(code, axis=0, return_inverse=True, return_counts=True)
+        twice = times[kind.ravel()] > 1
+        row, place = row[twice], place[twice]
+        order = np.lexsort((place, row))
+        row, place = row[order], place[order]
+        new = np.append(True, (row[1:] != row[:-1]) | (place[1:] > place[:-1] + length))[: len(row)]
+        last = np.append(new[1:], True)[: len(row)]
+        return pd.DataFrame({"row": row[new], "start": place[new], "end": place[last] + length})
+
+    return join
+
+
 def _cut(text: bytes, spans: list) -> tuple[bytes, int, int]:
     """The text without the spans, the number of bytes removed, and of separate runs removed."""
     kept, at, runs, lost = [], 0, 0, 0
@@ -157,10 +190,13 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .select("row", F.col("s.hash").alias("hash"), F.col("s.first").alias("first"), piece.alias("piece"), (groups > 0).alias("split"), F.pmod(F.xxhash64("row"), groups + 1).alias("part"))
     )
     ordered = gathered.repartition("hash", "part").sortWithinPartitions("hash", "part").drop("part")
-    found = materialize(ordered.mapInPandas(_search(length), "row long, start long, end long, string binary"), "repeat-spans")
-    strings = found.where("string is not null")
-    twice = strings.groupBy(F.col("string").alias("also")).agg(F.count("*").alias("n")).where("n > 1")
-    spans = found.where("string is null").select("row", "start", "end").union(strings.join(twice, F.col("string") == F.col("also")).select("row", "start", "end"))
+    # About 200 strings start in a fragment; a bin gets some 500,000 of them.
+    hot = common.where(F.col("times") >= GROUP).agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
+    schema = "row long, start long, end long, bin long, strings array<long>, rows array<long>, places array<long>"
+    found = materialize(ordered.mapInPandas(_search(length, 1 + hot // 2_500), schema), "repeat-spans")
+    parted = found.where("bin is not null").select("bin", "strings", "rows", "places")
+    joined = parted.groupBy("bin").applyInPandas(_join_split(length), "row long, start long, end long")
+    spans = found.where("bin is null").select("row", "start", "end").union(joined)
     by_text = spans.groupBy(F.col("row").alias("of")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
