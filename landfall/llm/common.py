@@ -28,6 +28,16 @@ def stored_rows(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, name).select("*", row.alias(ROW))
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """All columns of ``docs`` in one, ``doc``, so that their names clash with no others."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+
+
+def unpacked(df: DataFrame, columns: list[str], text: Column | None = None) -> DataFrame:
+    """The columns of ``doc`` again, with another ``text`` if one is given."""
+    return df.select(*[(text if c == "text" and text is not None else F.col("doc")[c]).alias(c) for c in columns])
+
+
 def words(text: Column) -> Column:
     """The words of a text as an array, cut at blanks and ``SPACES``; none for NULL."""
     spaced = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(" ")), SPACES, F.coalesce(text, F.lit("")))

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.common import ROW, SPACES, stored_rows, words
+from landfall.llm.common import ROW, SPACES, packed, stored_rows, unpacked, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -144,11 +144,11 @@ def judge(docs: DataFrame, host: str = "source", min_docs: int = 20, share: floa
 
 def apply_rules(docs: DataFrame, host: str = "source", **limits: float) -> DataFrame:
     """The documents that pass, with the frequent lines cut from their texts and all other columns as they were."""
-    kept = stored_rows(docs, "line-quality-docs")
-    named = kept.select(F.col(ROW).alias("doc_id"), "text", F.col(host).alias("host"))
+    kept = stored_rows(packed(docs), "line-quality-docs")
+    named = kept.select(F.col(ROW).alias("doc_id"), F.col("doc.text").alias("text"), F.col("doc")[host].alias("host"))
     verdict = judge(named, "host", **limits).where("kept").select(F.col("doc_id").alias("_of"), F.col("dropped").alias("_dropped"))
     out = kept.join(verdict, F.col(ROW) == F.col("_of"))
-    pairs = F.arrays_zip(F.split("text", "\n").alias("raw"), _lines(F.col("text")).alias("line"))
+    pairs = F.arrays_zip(F.split("doc.text", "\n").alias("raw"), _lines(F.col("doc.text")).alias("line"))
     left = F.filter(pairs, lambda x: ~F.coalesce(F.array_contains("_dropped", x["line"]["h"]), F.lit(False)))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda x: x["raw"]), "\n"))
-    return out.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    text = F.when(F.col("_dropped").isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform(left, lambda x: x["raw"]), "\n"))
+    return unpacked(out, docs.columns, text)

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.common import ROW, stored_rows
+from landfall.llm.common import ROW, packed, stored_rows, unpacked
 from landfall.llm.components import components
 from landfall.llm.hashing import BASE, mix, parts, shingles, words_of
 from landfall.runtime import materialize
@@ -142,6 +142,6 @@ def classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One document of each class, the one with the least id, with all columns as they were."""
-    stored = stored_rows(docs, "near-docs")
-    kept = classes(stored.select(F.col(ROW).alias("doc_id"), "text"), similarity).where("kept").select(F.col("doc_id").alias("_of"))
-    return stored.join(kept, F.col(ROW) == F.col("_of"), "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    stored = stored_rows(packed(docs), "near-docs")
+    kept = classes(stored.select(F.col(ROW).alias("doc_id"), F.col("doc.text").alias("text")), similarity).where("kept").select(F.col("doc_id").alias("_of"))
+    return unpacked(stored.join(kept, F.col(ROW) == F.col("_of"), "left_semi"), docs.columns)

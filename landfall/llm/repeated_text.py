@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.common import ROW, stored_rows
+from landfall.llm.common import ROW, packed, stored_rows, unpacked
 from landfall.llm.hashing import BASE, mix
 from landfall.llm.suffix_array import common_prefixes, suffix_array
 from landfall.runtime import materialize
@@ -226,7 +226,6 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Where a cut splits a character, its remaining bytes go too.
     """
     cut = materialize(cut_repeats(docs, length).where("n_removed > 0").select(F.col("digest").alias("_digest"), F.col("left").alias("_left")), "cut-texts")
-    own = F.unhex(F.md5(F.encode(F.coalesce("text", F.lit("")), "UTF-8")))
-    clean = F.replace(F.try_validate_utf8("_left"), F.lit("�"), F.lit(""))
-    left = docs.join(cut, own == F.col("_digest"), "left")
-    return left.select(*[F.when(F.col("_digest").isNull(), F.col("text")).otherwise(F.col("_left")).alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    own = F.unhex(F.md5(F.encode(F.coalesce("doc.text", F.lit("")), "UTF-8")))
+    text = F.when(F.col("_digest").isNull(), F.col("doc.text")).otherwise(F.col("_left"))
+    return unpacked(packed(docs).join(cut, own == F.col("_digest"), "left"), docs.columns, text)
