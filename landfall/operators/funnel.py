@@ -86,6 +86,12 @@ def visits_with_flags(visits: DataFrame, flags: DataFrame) -> DataFrame:
     return joined.select(*VISIT_COLUMNS, *[c for c in _attributes(flags).columns if c != KEY])
 
 
+def flagged_visits(flagged: DataFrame) -> DataFrame:
+    """As ``visits_with_flags``, from anchored hits that already carry their session's attributes."""
+    keyed = flagged.where(F.col(KEY).isNotNull() & F.col("anchor_event_page").isNotNull())
+    return keyed.select(*VISIT_COLUMNS, "session_device_category", LOGIN, REGISTERED, "entrance_source").distinct()
+
+
 def events_with_flags(anchored: DataFrame, flags: DataFrame) -> DataFrame:
     """Anchored hits with their session's attributes, NULL for a NULL key."""
     joined = anchored.where(F.col("anchor_event_page").isNotNull()).join(_attributes(flags), KEY, "left")

@@ -100,6 +100,28 @@ def session_flags(hits: DataFrame, spec: AttributionSpec = PRESET, rules: str =
     return hits.groupBy(KEY).agg(*part_aggregates(spec)).select(KEY, *flag_columns(spec, rules))
 
 
+def source_mix_by_device(hits: DataFrame, spec: AttributionSpec = PRESET) -> DataFrame:
+    """Sessions and the share of each entrance source, per date and session device.
+
+    A session counts on every date on which it has a hit. Its dates are gathered in
+    the aggregate that finds its attributes, so the hits are read and shuffled once.
+    """
+    dated = (
+        hits.where(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(*part_aggregates(spec), F.collect_set("event_date").alias("dates"))
+        .select("dates", *flag_columns(spec, "model"))
+        .select(F.explode("dates").alias("event_date"), "device_category", "entrance_source")
+    )
+    share = lambda source: F.count_if(F.col("entrance_source") == source) / F.count("*")
+    return dated.groupBy("event_date", "device_category").agg(
+        F.count("*").alias("sessions"),
+        share("X").alias("x_share"),
+        share("instagram").alias("instagram_share"),
+        share("Organic").alias("organic_share"),
+    )
+
+
 def session_device(flags: DataFrame) -> DataFrame:
     return flags.select(KEY, "device_category")
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators import attribution, events, funnel, mart, sessions
+from landfall.schemas import ANCHORED_COLUMNS
 from landfall.spec import PRESET, AttributionSpec
 
 PIVOT_COLUMNS = ["upid", "event_date", "event_ts", "event_name", "device_category", "params_key", "string_value", "int_value"]
@@ -172,22 +173,24 @@ def publish_views(
     spec: AttributionSpec = PRESET,
     prefix: str = "",
 ) -> dict[str, DataFrame]:
-    """Registers the report's stages as temporary views, for SQL users:
-    ``hits``, ``anchored_events``, ``session_flags``, ``session_counts``,
-    ``click_counts`` and ``attribution_mart`` (each name after ``prefix``).
+    """Registers the report's stages as temporary views, for SQL users.
 
-    The anchor scans run and are stored when the views are registered; the
-    counts above them are computed by the queries.
+    Each view has the name of its stage after ``prefix``. One anchor scan, which
+    runs when the views are registered, serves the anchored hits and both counts;
+    everything else is computed by the queries.
     """
     hits = hits_with_fields(flat, spec)
-    flagged = flagged_events(flat, spec, keyed_only=False)
+    scanned = attribution.anchor_scan(hits, spec, with_attributes=True)
+    flagged = attribution.filter_anchored(scanned)
     views = {
-        "hits": hits,
-        "anchored_events": attribution.attribute_to_anchor(hits, spec),
+        "pivot_params": events.pivot_params(flat),
+        "attribute_to_anchor": scanned.select(*ANCHORED_COLUMNS),
+        "observed_dates": mart.observed_dates(flat),
+        "source_dimension": mart.source_dimension(source_master),
+        "device_dimension": mart.device_dimension(device_master),
         "session_flags": sessions.session_flags(hits, spec),
-        "session_counts": funnel.funnel_session_counts(flagged, spec),
+        "funnel_session_counts": funnel.funnel_session_counts(flagged.where(F.col(sessions.KEY).isNotNull()), spec),
         "click_counts": funnel.click_counts(flagged, spec),
-        "attribution_mart": attribution_mart(flat, source_master, device_master, spec, flagged=flagged),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(prefix + name)

@@ -15,13 +15,14 @@ that date).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import as_date, window_bounds
 from landfall import runtime
-from landfall.operators import attribution, events, funnel, mart, quality, sessions, validation, volumes
+from landfall.operators import attribution, events, funnel, mart, quality, sessions, trends, validation, volumes
 from landfall.plans import build, diagnostics, refresh
 from landfall.schemas import ANCHORED_COLUMNS, REPORT_KEYS
 from landfall.sources.export import scan_date_shards
@@ -163,11 +164,14 @@ def session_length_profile(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_length_profile(_hits(spark, root))
 
 
+def source_mix_by_device(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each entrance source in the sessions of every date and device."""
+    return sessions.source_mix_by_device(build.keyed_hits(Tables(spark, root).flat()))
+
+
 def visits_with_flags(spark: SparkSession, root: str) -> DataFrame:
-    hits = _hits(spark, root)
-    return funnel.visits_with_flags(
-        funnel.distinct_visits(attribution.attribute_to_anchor(hits)), sessions.session_flags(hits)
-    )
+    """Distinct anchored visits with session attributes, from one sliced scan."""
+    return funnel.flagged_visits(build.flagged_events(Tables(spark, root).flat()))
 
 
 def events_with_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -205,6 +209,17 @@ def attribution_mart_script_rules(spark: SparkSession, root: str) -> DataFrame:
     return build.attribution_mart(*_mart_inputs(spark, root), rules="script")
 
 
+def landing_page_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly figures of each landing page over the stored report's last four weeks."""
+    return trends.landing_page_trend(Tables(spark, root).mart())
+
+
+def publish_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the report's stages as SQL views and counts the rows that SQL finds in each."""
+    views = build.publish_views(*_mart_inputs(spark, root))
+    return reduce(DataFrame.union, [spark.table(v).agg(F.lit(v).alias("view_name"), F.count("*").alias("row_count")) for v in views])
+
+
 def mart_without_filler(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Window rows of the full build as the model's incremental filter returns them."""
     flat, sm, dm = _mart_inputs(spark, root)

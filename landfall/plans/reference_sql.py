@@ -706,3 +706,48 @@ GROUP BY {KEYS}, measure
 HAVING coalesce(sum(CASE WHEN side = 'full' THEN value END), 0) <> coalesce(sum(CASE WHEN side = 'window' THEN value END), 0)"""
 
 QUERIES["window_edge_loss"] = WINDOW_EDGE_LOSS
+
+SOURCE_MIX_BY_DEVICE = _FLAGS + """
+SELECT d.event_date, f.device_category, count(*) AS sessions,
+       count_if(f.entrance_source = 'X') / count(*) AS x_share,
+       count_if(f.entrance_source = 'instagram') / count(*) AS instagram_share,
+       count_if(f.entrance_source = 'Organic') / count(*) AS organic_share
+FROM (SELECT DISTINCT event_date, user_unique_session_id FROM anchored) d
+JOIN flags f USING (user_unique_session_id)
+GROUP BY d.event_date, f.device_category"""
+
+LANDING_PAGE_TREND = """
+WITH report AS (
+  SELECT DISTINCT *, (SELECT max(event_date) FROM funnel_mart) AS newest FROM funnel_mart
+),
+pages AS (
+  SELECT DISTINCT event_page_location, newest FROM report
+  WHERE event_page_location IS NOT NULL AND event_date > newest - 28
+),
+weeks AS (
+  SELECT p.event_page_location, w.range AS back, CAST(p.newest - CAST(7 * w.range + 6 AS INTEGER) AS DATE) AS week_start,
+         CAST(coalesce(sum(r.All_official_events_session), 0) AS BIGINT) AS s,
+         CAST(coalesce(sum(r.All_questionnaire_entrance_session), 0) AS BIGINT) AS e
+  FROM pages p CROSS JOIN range(5) w
+  LEFT JOIN report r ON r.event_page_location = p.event_page_location
+    AND r.event_date BETWEEN p.newest - CAST(7 * w.range + 6 AS INTEGER) AND p.newest - CAST(7 * w.range AS INTEGER)
+  GROUP BY ALL
+),
+rated AS (
+  SELECT *, CASE WHEN s = 0 THEN 0.0::DOUBLE ELSE ((2 * e * 10000 + s) // (2 * s)) / 10000.0::DOUBLE END AS rate FROM weeks
+)
+SELECT a.event_page_location, a.week_start, a.s AS sessions, a.e AS survey_entrances, a.rate AS participation_rate,
+       a.s - b.s AS sessions_change, a.e - b.e AS survey_entrances_change, a.rate - b.rate AS participation_rate_change
+FROM rated a JOIN rated b ON a.event_page_location = b.event_page_location AND b.back = a.back + 1"""
+
+_VIEWS = ["pivot_params", "attribute_to_anchor", "session_flags", "funnel_session_counts", "click_counts", "observed_dates"]
+PUBLISH_VIEWS = "\nUNION ALL\n".join(
+    [f"SELECT '{v}' AS view_name, count(*) AS row_count FROM ({QUERIES[v]}) t" for v in _VIEWS]
+    + [f"SELECT '{v}_dimension', count(DISTINCT {c}) FROM {v}_master" for v, c in (("source", "entrance_source"), ("device", "device_category"))]
+)
+
+QUERIES |= {
+    "source_mix_by_device": SOURCE_MIX_BY_DEVICE,
+    "landing_page_trend": LANDING_PAGE_TREND,
+    "publish_views": PUBLISH_VIEWS,
+}

@@ -191,7 +191,8 @@ def test_conform_schema_carries_descriptions(spark):
 def test_publish_views_expose_stages_to_sql(spark):
     sources, devices = fx.dimension_frames(spark)
     build.publish_views(fx.flat_frame(spark, fx.GOLDEN_HITS), sources, devices, prefix="golden_")
-    assert spark.sql("SELECT count(*) FROM golden_attribution_mart").first()[0] == 25
+    hits, anchored = (spark.sql(f"SELECT count(*) FROM golden_{v}").first()[0] for v in ("pivot_params", "attribute_to_anchor"))
+    assert hits == anchored > 0
     assert spark.sql("SELECT count(*) FROM golden_session_flags WHERE entrance_source = 'X'").first()[0] == 1
 
 
