@@ -50,16 +50,18 @@ SESSION_ATTRIBUTES = [
 ]
 
 
-def _slice_keyed(hits: DataFrame, slice_micros: int) -> DataFrame:
+def slice_keyed(hits: DataFrame, spec: AttributionSpec = PRESET) -> DataFrame:
     """Non-NULL join keys for the session and its time slice.
 
     Each nullable key becomes a value plus an is-NULL flag, so plain
     equality matches NULL to NULL and the keys stay usable for
     hash partitioning and co-partitioned joins. Hits without a time go to
-    the first slice, as they sort first.
+    the first slice, as they sort first. Hits with neither browser id nor session
+    id are the traffic of many visitors in one session, so their slices are shorter.
     """
     us = F.unix_micros(F.col("event_ts"))
-    width = F.lit(slice_micros)
+    nobody = F.col("upid").isNull() & F.col("ga_session_id").isNull()
+    width = F.when(nobody, F.lit(spec.anonymous_slice_micros)).otherwise(F.lit(spec.slice_micros))
     return hits.withColumns(
         {
             "_ku": F.coalesce(F.col("upid"), F.lit("")),
@@ -108,7 +110,7 @@ def anchor_scan(
     ``with_attributes``, also adds the session's attributes
     (``SESSION_ATTRIBUTES``), NULL for hits without a session key.
     """
-    keyed = _slice_keyed(hits, spec.slice_micros)
+    keyed = slice_keyed(hits, spec)
     w = Window.partitionBy(*SLICE_KEYS).orderBy(*hit_order())
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

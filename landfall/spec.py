@@ -81,6 +81,8 @@ class AttributionSpec:
     refresh_to_days: int = 2
     # Width of the time slices the anchor scan splits sessions into.
     slice_micros: int = 3_600_000_000
+    # The same for hits with neither browser id nor session id, which form one session.
+    anonymous_slice_micros: int = 1_000_000
     segment_total: str = "All"
     segment_parts: tuple[str, str] = ("login", "UnloginAll")
     segment_nested: tuple[str, str] = ("UnloginAll", "UnloginNew")

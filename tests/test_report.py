@@ -152,6 +152,14 @@ def test_slicing_does_not_change_anchors(spark):
     assert whole[(at_0920, fx.VIEW)] == "/official-events/6"
 
 
+def test_hits_of_nobody_are_split_by_the_second(spark):
+    rows = [fx.hit(None, None, "mobile", 1, f"09:{m:02}", fx.VIEW, f"/official-events/{m}" if m % 9 == 4 else "/home") for m in range(60)]
+    plain = anchors_of(spark, rows, spec=replace(PRESET, anonymous_slice_micros=10**15))
+    assert anchors_of(spark, rows) == plain and len(set(plain.values())) > 5
+    hits = build.hits_with_fields(fx.flat_frame(spark, rows))
+    assert attribution.slice_keyed(hits).select(*attribution.SLICE_KEYS).distinct().count() == 60
+
+
 def test_repeated_key_takes_largest_value(spark):
     rows = fx.flat_rows([fx.hit("e", 1, "mobile", 1, "09:00", fx.VIEW, "/b")])
     extra = list(rows[0])
