@@ -14,7 +14,6 @@ if ids are missing or repeated. Other columns are not read.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,6 +26,8 @@ from landfall.llm.hashing import BASE, mix, parts, shingles, words_of
 from landfall.runtime import materialize
 
 BANDS, DEPTH = 25, 5
+#: Texts of one band that a task compares at once with as many others.
+CELL = 512
 
 
 def signatures(items: np.ndarray, weights: np.ndarray, text: np.ndarray, n_texts: int, size: int = BANDS * DEPTH) -> np.ndarray:
@@ -81,37 +82,71 @@ def _bags(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield (keys[k].view(np.int64) if ends[k + 1] > ends[k] else keys[k, :0].view(np.int64)), bag[ends[k] : ends[k + 1]]
 
 
+def _cell_links(cell: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links (a, b) between the askers and the other rows of one cell that are of different classes."""
+    asks = cell["asks"].to_numpy()
+    others, askers = cell[~asks], cell[asks]
+    ids, labels, bags = others[ROW].to_numpy(), others["label"].to_numpy(), others["bag"].tolist()
+    size = np.array([len(x) for x in bags], np.int64)
+    item = np.concatenate([*bags, np.zeros(0, np.int32)])
+    order = np.argsort(item, kind="stable")
+    item, owner = item[order], np.repeat(np.arange(len(bags)), size)[order]
+    found = [np.zeros((0, 2), np.int64)]
+    for row, label, bag in zip(askers[ROW], askers["label"], askers["bag"], strict=True):
+        bag = np.unique(bag)
+        low, high = np.searchsorted(item, bag), np.searchsorted(item, bag, "right")
+        n = high - low
+        at = np.repeat(high - np.cumsum(n), n) + np.arange(n.sum())
+        common = np.bincount(owner[at], minlength=len(bags))
+        near = ids[(common >= similarity * (size + len(bag) - common)) & (labels != label)]
+        found.append(np.column_stack([np.full(len(near), row), near]))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+
 def _links(bags: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between texts of one band whose overlap is large enough.
+    """Links (a, b) that join all texts of one band whose overlap is large enough.
 
-    Each text of a band is compared with one of them, the one that shares most
-    bands with others: among many edited copies this is the least edited one,
-    to which the others are closest. Texts that are still without a link then go on
-    among themselves, until this links no more. So a band of very many like texts
-    costs a few comparisons for each.
+    First each text of a band is compared with one of them, the one that shares most
+    bands with others: among many edited copies this is the least edited one, to
+    which the others are closest. So most texts of a large band need one comparison.
+    Then every pair of a band that these links leave in different classes is compared:
+    the texts outside the largest class of the band ask all texts of the band.
     """
     members = materialize(bags.select(F.explode("keys").alias("key"), F.col(ROW).alias("id")), "band-members")
     sizes = members.groupBy(F.col("key").alias("k")).agg(F.count("*").alias("n")).where("n > 1")
     shared = members.join(sizes, F.col("key") == F.col("k")).select("key", "id", "n")
     weights = shared.groupBy(F.col("id").alias("of")).agg(F.sum("n").alias("weight"))
-    members = materialize(shared.join(weights, F.col("id") == F.col("of")).select("key", "id", F.struct("weight", "id").alias("rank")), "band-members")
+    members = materialize(shared.join(weights, F.col("id") == F.col("of")).select("key", "id", "n", F.struct("weight", "id").alias("rank")), "band-members")
     sets = bags.select(F.col(ROW).alias("of"), "bag")
-    rounds = []
-    while True:
-        centres = members.groupBy(F.col("key").alias("k")).agg(F.max("rank")["id"].alias("centre"))
-        near = members.join(centres, F.col("key") == F.col("k")).where("id <> centre")
-        pairs = near.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-        left = pairs.join(sets.withColumnRenamed("bag", "x"), F.col("a") == F.col("of")).drop("of")
-        sized = left.join(sets.withColumnRenamed("bag", "y"), F.col("b") == F.col("of")).select(
-            "a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("total")
-        )
-        found = materialize(sized.where(F.col("common") >= similarity * (F.col("total") - F.col("common"))).select("a", "b"), "near-links")
-        rounds.append(found)
-        if found.isEmpty():
-            return reduce(DataFrame.union, rounds)
-        linked = found.select(F.explode(F.array("a", "b")).alias("done")).distinct()
-        tried = centres.select(F.col("centre").alias("done")).distinct()
-        members = materialize(members.join(linked.union(tried).distinct(), F.col("id") == F.col("done"), "left_anti"), "band-members")
+    centres = members.groupBy(F.col("key").alias("k")).agg(F.max("rank")["id"].alias("centre"))
+    near = members.join(centres, F.col("key") == F.col("k")).where("id <> centre")
+    pairs = near.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    left = pairs.join(sets.withColumnRenamed("bag", "x"), F.col("a") == F.col("of")).drop("of")
+    sized = left.join(sets.withColumnRenamed("bag", "y"), F.col("b") == F.col("of")).select(
+        "a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("total")
+    )
+    central = materialize(sized.where(F.col("common") >= similarity * (F.col("total") - F.col("common"))).select("a", "b"), "near-links")
+    return central.union(_open_links(members.where("n > 2").select("key", "id"), central, bags, similarity))
+
+
+def _open_links(members: DataFrame, links: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Links between texts of one band that ``links`` leave in different classes.
+
+    The pairs of a band form a table of askers by texts. It is cut into cells of about
+    ``CELL`` of each, so no task holds more of a band, however large that is.
+    """
+    label = components(links).select(F.col("id").alias("of"), "label")
+    placed = materialize(members.join(label, F.col("id") == F.col("of"), "left").select("key", "id", F.coalesce("label", "id").alias("label")), "band-classes")
+    counts = placed.groupBy(F.col("key").alias("k"), "label").agg(F.count("*").alias("n"))
+    split = counts.groupBy("k").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("most")).where("n > most")
+    wide, high = F.ceil(F.col("n") / CELL), F.ceil((F.col("n") - F.col("most")) / CELL)
+    open_bands = placed.join(split, F.col("key") == F.col("k")).select("key", "id", "label", (F.col("label") != F.col("largest")).alias("outside"), wide.alias("wide"), high.alias("high"))
+    place = lambda n: F.pmod(F.xxhash64("id"), n)
+    texts = open_bands.select("key", "id", "label", F.lit(False).alias("asks"), place(F.col("wide")).alias("x"), F.explode(F.sequence(F.lit(0), F.col("high") - 1)).alias("y"))
+    askers = open_bands.where("outside").select("key", "id", "label", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("wide") - 1)).alias("x"), place(F.col("high")).alias("y"))
+    cells = texts.union(askers).join(bags.select(ROW, "bag"), F.col("id") == F.col(ROW)).select("key", "x", "y", "asks", "label", ROW, "bag")
+    found = cells.groupBy("key", "x", "y").applyInPandas(lambda rows: _cell_links(rows, similarity), "a long, b long")
+    return materialize(found.distinct(), "near-links")
 
 
 def classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
