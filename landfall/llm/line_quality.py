@@ -2,7 +2,7 @@
 
 A line that stands in many different documents of one host (a licence note, a
 menu, a footer) is no content. Such lines are removed, and documents of which
-little else is left are rejected. Everything is built from Spark functions.
+little else is left are rejected. Near copies of one text count as one document.
 
 Defined results: NULL text is an empty text (no words, so rejected); a NULL host
 is a host of its own; repeated rows each get the same verdict; an empty table
@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.common import ROW, SPACES, packed, stored_rows, unpacked, words
+from landfall.llm.near_duplicates import text_classes, text_digest
+from landfall.runtime import materialize
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -63,6 +65,7 @@ def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
         ).alias("windows"),
         F.transform(filled, lambda x: F.xxhash64(x)).alias("full"),
         _lines(F.col("text")).alias("lines"),
+        text_digest(F.col("text")).alias("print"),
     )
     # Most texts repeat no window: only the others have their windows sorted.
     by_hash = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -87,22 +90,22 @@ def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
         (F.size("full") - F.size(F.array_distinct("full"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         "lines",
-        F.array_min("windows").alias("print"),
+        "print",
     )
 
 
-def frequent_lines(stats: DataFrame, min_docs: int = 20, share: float = 0.002) -> DataFrame:
+def frequent_lines(stats: DataFrame, classes: DataFrame, min_docs: int = 20, share: float = 0.002) -> DataFrame:
     """(host, h) of the lines that at least ``min_docs`` documents and ``share`` of all documents of a host hold.
 
-    Copies of one text are one document: they are told by ``print``, the least
-    hash of their word windows. Near copies mostly agree in it, so a line also
-    needs half as many prints as rows. Counts combine before each shuffle, so a
-    line of a third of all documents is no load on one task.
+    All copies and near copies of one text, a class of ``classes``, are one document
+    in both counts. Copies and counts combine before each shuffle, so a line of a
+    third of all documents is no load on one task.
     """
-    lines = stats.select("host", "print", F.explode(F.array_distinct("lines.h")).alias("h")).where("h is not null")
-    prints = lines.groupBy("host", "h", "print").agg(F.count("*").alias("rows"))
-    counts = prints.groupBy("host", "h").agg(F.count("*").alias("docs"), F.sum("rows").alias("rows")).where((F.col("docs") >= min_docs) & (F.col("docs") * 2 >= F.col("rows")))
-    hosts = stats.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("all"))
+    texts = stats.groupBy("host", "print").agg(F.first(F.array_distinct("lines.h")).alias("lines"))
+    classed = materialize(texts.join(classes, F.col("print") == F.col("d")).select("host", "class", "lines"), "line-classes")
+    lines = classed.select("host", "class", F.explode("lines").alias("h")).where("h is not null").distinct()
+    counts = lines.groupBy("host", "h").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs)
+    hosts = classed.select("host", "class").distinct().groupBy(F.col("host").alias("of")).agg(F.count("*").alias("all"))
     return counts.join(hosts, F.col("host").eqNullSafe(F.col("of"))).where(F.col("docs") >= share * F.col("all")).select("host", "h")
 
 
@@ -114,7 +117,7 @@ def judge(docs: DataFrame, host: str = "source", min_docs: int = 20, share: floa
     without the frequent lines. ``dropped`` has the hashes of those lines.
     """
     stats = stored_rows(text_statistics(docs, host), "line-quality")
-    found = frequent_lines(stats, min_docs, share).select(F.col("host").alias("on"), F.col("h").alias("line"))
+    found = frequent_lines(stats, text_classes(docs), min_docs, share).select(F.col("host").alias("on"), F.col("h").alias("line"))
     lines = stats.select(ROW, "host", F.explode("lines").alias("x")).select(ROW, "host", "x.h", "x.n")
     gone = (
         lines.join(found, (F.col("h") == F.col("line")) & F.col("host").eqNullSafe(F.col("on")))

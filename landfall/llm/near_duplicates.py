@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.common import ROW, packed, stored_rows, unpacked
@@ -149,8 +149,13 @@ def _open_links(members: DataFrame, links: DataFrame, bags: DataFrame, similarit
     return materialize(found.distinct(), "near-links")
 
 
-def classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """One row per document: doc_id, its class, and whether it is the one that stands for the class.
+def text_digest(text: Column) -> Column:
+    """What equal texts share; NULL is an empty text."""
+    return F.unhex(F.md5(F.encode(F.coalesce(text, F.lit("")), "UTF-8")))
+
+
+def text_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """One row per different text: its digest ``d`` and its ``class``.
 
     Equal texts are first joined to one, which combines before the shuffle, so
     any number of copies is compared once.
@@ -164,12 +169,16 @@ def classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                 yield pd.DataFrame({"digest": batch["digest"].iloc[part], "keys": keys, "bag": bags})
 
     text = F.coalesce("text", F.lit(""))
-    digest = F.unhex(F.md5(F.encode(text, "UTF-8")))
-    rows = stored_rows(docs.select("doc_id", digest.alias("digest")), "near-rows")
-    distinct = docs.select(digest.alias("digest"), text.alias("text")).groupBy("digest").agg(F.first("text").alias("text"))
+    distinct = docs.select(text_digest(F.col("text")).alias("digest"), text.alias("text")).groupBy("digest").agg(F.first("text").alias("text"))
     bags = stored_rows(distinct.mapInPandas(sketch, "digest binary, keys array<bigint>, bag array<int>"), "near-bags")
     label = components(_links(bags, similarity)).select(F.col("id").alias("of"), "label")
-    labelled = bags.select("digest", ROW).join(label, F.col(ROW) == F.col("of"), "left").select(F.col("digest").alias("d"), F.coalesce("label", ROW).alias("class"))
+    return bags.select("digest", ROW).join(label, F.col(ROW) == F.col("of"), "left").select(F.col("digest").alias("d"), F.coalesce("label", ROW).alias("class"))
+
+
+def classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """One row per document: doc_id, its class, and whether it is the one that stands for the class."""
+    rows = stored_rows(docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "near-rows")
+    labelled = text_classes(docs, similarity)
     placed = materialize(rows.join(labelled, F.col("digest") == F.col("d")).select("doc_id", "class", ROW), "near-classes")
     first = placed.groupBy(F.col("class").alias("c")).agg(F.min_by(ROW, F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), ROW)).alias("first"), F.count("*").alias("n_docs"))
     return placed.join(first, F.col("class") == F.col("c")).select("doc_id", F.col("class").alias("class_id"), "n_docs", (F.col(ROW) == F.col("first")).alias("kept"), ROW)
