@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.llm import (
     decontaminate,
+    exact_duplicates,
     html_text,
     line_quality,
     near_duplicates,
@@ -21,6 +22,7 @@ from landfall.llm import (
     repeated_text,
     shards,
     token_counts,
+    vector_codes,
 )
 
 
@@ -82,3 +84,13 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of every document, with the scores of its two best segmentations."""
     return pieces.encode_pieces(_table(spark, folder, "documents"), vocabulary_file("piece_bpe_32k.model"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, and the one document of each group that stays."""
+    return exact_duplicates.duplicate_groups(_table(spark, folder, "documents"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, with its error."""
+    return vector_codes.compress(_table(spark, folder, "embeddings"))
