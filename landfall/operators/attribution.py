@@ -98,20 +98,28 @@ def hit_order():
     ]
 
 
+def slice_window():
+    """Each time slice of a session, in hit order."""
+    return Window.partitionBy(*SLICE_KEYS).orderBy(*hit_order())
+
+
 def anchor_scan(
     hits: DataFrame,
     spec: AttributionSpec = PRESET,
     with_attributes: bool = False,
     rules: str = "model",
+    with_slices: bool = False,
 ) -> DataFrame:
     """Adds ``anchor_event_page`` to every hit, keeping the row count.
 
     ``hits`` is the output of ``events.hit_fields``. With
     ``with_attributes``, also adds the session's attributes
     (``SESSION_ATTRIBUTES``), NULL for hits without a session key.
+    With ``with_slices``, keeps the columns that a window over each slice in
+    hit order needs (``slice_window``); the rows are partitioned for it.
     """
     keyed = slice_keyed(hits, spec)
-    w = Window.partitionBy(*SLICE_KEYS).orderBy(*hit_order())
+    w = slice_window()
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     over = {
@@ -153,7 +161,9 @@ def anchor_scan(
         carried += SESSION_ATTRIBUTES
     slices = slices.select(*SLICE_KEYS, *carried)
 
-    internal = set(SLICE_KEYS) | {"_cand", "_in", "_slice_last", "_slice_end", "_carry"} | set(parts)
+    internal = {"_in", "_slice_last", "_slice_end", "_carry"} | set(parts)
+    if not with_slices:
+        internal |= {*SLICE_KEYS, "_cand"}
     return (
         scanned.join(slices, SLICE_KEYS, "left")
         .withColumn("anchor_event_page", F.coalesce(F.col("_in"), F.col("_carry")))

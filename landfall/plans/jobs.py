@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import as_date, window_bounds
 from landfall import runtime
-from landfall.operators import attribution, events, funnel, mart, quality, sessions, trends, validation, volumes
+from landfall.operators import attribution, events, funnel, journeys, mart, quality, sessions, trends, validation, volumes
 from landfall.plans import build, diagnostics, refresh
 from landfall.schemas import ANCHORED_COLUMNS, REPORT_KEYS
 from landfall.sources.export import scan_date_shards
@@ -190,6 +190,28 @@ def click_counts(spark: SparkSession, root: str) -> DataFrame:
     return funnel.click_counts(build.flagged_events(Tables(spark, root).flat(), keyed_only=False))
 
 
+# Journeys -----------------------------------------------------------------
+
+
+def _credited_hits(spark: SparkSession, root: str, with_slices: bool = False) -> DataFrame:
+    return attribution.anchor_scan(build.keyed_hits(Tables(spark, root).flat()), with_slices=with_slices)
+
+
+def ordered_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing page, how many sessions follow the funnel in order, step by step."""
+    return journeys.ordered_funnel(_credited_hits(spark, root))
+
+
+def attribution_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Every stretch of a session that one landing page is credited with."""
+    return journeys.attribution_intervals(_credited_hits(spark, root, with_slices=True))
+
+
+def landing_credit_models(spark: SparkSession, root: str) -> DataFrame:
+    """Completed surveys per landing page under first, last and shared credit."""
+    return journeys.landing_credit_models(_credited_hits(spark, root))
+
+
 # Report -------------------------------------------------------------------
 
 

@@ -751,3 +751,71 @@ QUERIES |= {
     "landing_page_trend": LANDING_PAGE_TREND,
     "publish_views": PUBLISH_VIEWS,
 }
+
+# What visitors do under each landing page ----------------------------------
+
+_MET = STEP_SQL | CLICK_SQL
+_ORDER = """ORDER BY event_ts ASC NULLS FIRST, (candidate IS NOT NULL) DESC, event_name ASC NULLS FIRST, event_date ASC NULLS FIRST"""
+_CREDITED = f"""
+credited AS (
+  SELECT *, row_number() OVER (PARTITION BY user_unique_session_id {_ORDER}) AS place,
+         {", ".join(f"coalesce({sql}, FALSE) AS met_{name}" for name, sql in _MET.items())}
+  FROM anchored WHERE user_unique_session_id IS NOT NULL AND anchor_event_page IS NOT NULL
+)"""
+
+
+def _reached(k: int) -> str:
+    """Per session and page, the earliest time at which step k (from 0) is reached in order."""
+    before = f"JOIN reached_{k - 1} b USING (user_unique_session_id, anchor_event_page) WHERE h.event_ts >= b.reached_at AND" if k else "WHERE"
+    return f"""
+reached_{k} AS (
+  SELECT user_unique_session_id, anchor_event_page, min(h.event_ts) AS reached_at FROM credited h {before} met_{SPEC.path[k]} GROUP BY ALL
+)"""
+
+
+_STEPS = "\nUNION ALL\n".join(
+    f"SELECT anchor_event_page, {k} AS k, '{name}' AS step, count(reached_at) AS sessions "
+    f"FROM (SELECT DISTINCT anchor_event_page FROM credited WHERE event_ts IS NOT NULL) p LEFT JOIN reached_{k} USING (anchor_event_page) GROUP BY ALL"
+    for k, name in enumerate(SPEC.path)
+)
+ORDERED_FUNNEL = (
+    _with(HITS, _CREDITED, *(_reached(k) for k in range(len(SPEC.path))))
+    + f""", steps AS ({_STEPS})
+SELECT anchor_event_page AS event_page_location, CAST(k + 1 AS BIGINT) AS step_no, step, sessions,
+       CASE WHEN k = 0 THEN 1.0::DOUBLE WHEN before = 0 THEN 0.0::DOUBLE ELSE sessions / before END AS share_of_previous
+FROM (SELECT *, lag(sessions) OVER (PARTITION BY anchor_event_page ORDER BY k) AS before FROM steps) s"""
+)
+
+ATTRIBUTION_INTERVALS = (
+    _with(HITS, _CREDITED)
+    + """, marked AS (
+  SELECT *, lag(anchor_event_page) OVER (PARTITION BY user_unique_session_id ORDER BY place) IS DISTINCT FROM anchor_event_page AS starts FROM credited
+), numbered AS (
+  SELECT *, CAST(count_if(starts) OVER (PARTITION BY user_unique_session_id ORDER BY place) AS BIGINT) AS interval_no FROM marked
+)
+SELECT user_unique_session_id, interval_no, anchor_event_page AS event_page_location, min(event_ts) AS started_at, max(event_ts) AS ended_at,
+       count(*) AS hits, bool_or(met_questionnaire_entrance) AS entered_survey, bool_or(met_questionnaire_complete) AS completed_survey,
+       CAST(count_if(met_event_participation) AS BIGINT) AS participation_clicks
+FROM numbered GROUP BY user_unique_session_id, interval_no, anchor_event_page"""
+)
+
+LANDING_CREDIT_MODELS = (
+    _with(HITS, _CREDITED)
+    + """, conversions AS (
+  SELECT user_unique_session_id, min(place) AS conversion FROM credited WHERE met_questionnaire_complete GROUP BY ALL
+), touches AS (
+  SELECT user_unique_session_id, anchor_event_page, min(place) AS first_place, bool_or(place = conversion) AS is_last
+  FROM credited JOIN conversions USING (user_unique_session_id) WHERE place <= conversion GROUP BY ALL
+), shared AS (
+  SELECT *, count(*) OVER s AS n, min(first_place) OVER s AS earliest FROM touches WINDOW s AS (PARTITION BY user_unique_session_id)
+)
+SELECT anchor_event_page AS event_page_location, CAST(count_if(first_place = earliest) AS BIGINT) AS first_touch,
+       CAST(count_if(is_last) AS BIGINT) AS last_touch, sum(1 / n) AS linear
+FROM shared GROUP BY anchor_event_page"""
+)
+
+QUERIES |= {
+    "ordered_funnel": ORDERED_FUNNEL,
+    "attribution_intervals": ATTRIBUTION_INTERVALS,
+    "landing_credit_models": LANDING_CREDIT_MODELS,
+}

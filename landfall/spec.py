@@ -76,6 +76,8 @@ class AttributionSpec:
     segments: tuple[Segment, ...]
     source_rules: tuple[SourceRule, ...]
     default_source: str
+    # Names of steps and clicks in the order in which a visitor is meant to take them.
+    path: tuple[str, ...] = ()
     # Window of settled dates a daily refresh rewrites, in days before as_of.
     refresh_from_days: int = 7
     refresh_to_days: int = 2
@@ -163,6 +165,15 @@ PRESET = AttributionSpec(
     segments=PRESET_SEGMENTS,
     source_rules=PRESET_SOURCE_RULES,
     default_source="Organic",
+    path=(
+        "official_events",
+        "event_participation",
+        "questionnaire_entrance",
+        "questionnaire_complete",
+        "questionnaire_complete_event_participation",
+        "LP_after_questionnaire_complete",
+        "googleform_event_participation",
+    ),
 )
 
 # Labels of the eight rate checks, participation rates first, in segment order.
