@@ -71,6 +71,19 @@ def reconcile_raw_flat(flat_daily: DataFrame, raw_daily: DataFrame) -> DataFrame
     )
 
 
+def faulty_loads(flat: DataFrame, export: DataFrame) -> DataFrame:
+    """Dates for which the export gives another number of flat rows than are stored, with both numbers.
+
+    Dates without any export row are left out. One leaf of the parameter lists
+    is enough to count them.
+    """
+    stored = flat.groupBy("event_date").agg(F.count("*").alias("stored_rows"))
+    given = export.groupBy(parse_yyyymmdd(F.col("event_date")).alias("event_date")).agg(F.sum(F.array_size("event_params.key")).alias("export_rows"))
+    rows = given.where(F.col("event_date").isNotNull() & (F.col("export_rows") > 0)).join(stored, "event_date", "left")
+    number = F.coalesce("stored_rows", F.lit(0))
+    return rows.where(number != F.col("export_rows")).select("event_date", number.alias("stored_rows"), "export_rows")
+
+
 def raw_flat_audit(flat: DataFrame, export: DataFrame, as_of, from_days: int = 30, to_days: int = 2) -> DataFrame:
     """The monthly audit: flat dates from ``as_of - from_days`` on, beside
     the export parameter counts of the shards ``as_of - from_days`` ..

@@ -20,16 +20,31 @@ rows and is kept for tests and for publishing intermediate views.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall import runtime
 from landfall.operators import attribution, events, funnel, mart, sessions
 from landfall.schemas import ANCHORED_COLUMNS
 from landfall.spec import PRESET, AttributionSpec
 
+#: A range of dates as a pair, a list of dates, or None for all dates.
+Dates = tuple[dt.date, dt.date] | list[dt.date] | None
+SESSION = ["upid", "ga_session_id"]
 PIVOT_COLUMNS = ["upid", "event_date", "event_ts", "event_name", "device_category", "params_key", "string_value", "int_value"]
 
 
+def in_dates(dates: Dates) -> Column:
+    """Whether a row's date is one of ``dates``."""
+    if dates is None:
+        return F.lit(True)
+    if isinstance(dates, list):
+        return F.col("event_date").isin(dates)
+    return F.col("event_date").between(F.lit(dates[0]), F.lit(dates[1]))
+
+
 def hits_with_fields(flat: DataFrame, spec: AttributionSpec = PRESET) -> DataFrame:
     """Normalized hits with stripped URL, utm_source, session key and candidate."""
     return events.hit_fields(events.pivot_params(flat.select(*PIVOT_COLUMNS)), spec)
@@ -39,16 +54,35 @@ def anchored_events(flat: DataFrame, spec: AttributionSpec = PRESET) -> DataFram
     return attribution.attribute_to_anchor(hits_with_fields(flat, spec), spec)
 
 
-def keyed_hits(flat: DataFrame, spec: AttributionSpec = PRESET) -> DataFrame:
-    """Hits that have a session key; only these can reach the report."""
-    scan = flat.select(*PIVOT_COLUMNS).where(F.col("upid").isNotNull())
-    hits = events.pivot_params(scan).where(F.col("ga_session_id").isNotNull())
-    return events.hit_fields(hits, spec)
+def session_days(flat: DataFrame) -> DataFrame:
+    """The dates on which each session has hits. Reads one parameter row per hit."""
+    named = flat.where((F.col("params_key") == "ga_session_id") & F.col("upid").isNotNull() & F.col("int_value").isNotNull())
+    return named.select("event_date", "upid", F.col("int_value").alias("ga_session_id")).distinct()
+
 
+def keyed_hits(flat: DataFrame, spec: AttributionSpec = PRESET, dates: Dates = None) -> DataFrame:
+    """Hits that have a session key; only these can reach the report.
 
-def flagged_events(flat: DataFrame, spec: AttributionSpec = PRESET, rules: str = "model", keyed_only: bool = True) -> DataFrame:
-    """Anchored hits with their session attributes, in one sliced scan."""
-    hits = keyed_hits(flat, spec) if keyed_only else hits_with_fields(flat, spec)
+    With ``dates``, only the whole sessions that have a hit on one of them. The
+    index of session dates tells which days of the table have to be read.
+    """
+    scan = flat.select(*PIVOT_COLUMNS).where(F.col("upid").isNotNull())
+    if dates is None:
+        hits = events.pivot_params(scan).where(F.col("ga_session_id").isNotNull())
+        return events.hit_fields(hits, spec)
+    days = runtime.materialize(session_days(flat), "session-days")
+    own = days.where(in_dates(dates)).select(*SESSION).distinct()
+    needed = [r[0] for r in days.join(own, SESSION, "left_semi").select("event_date").distinct().collect()]
+    scan = scan.where(in_dates(needed)).join(own.select("upid").distinct(), "upid", "left_semi")
+    return events.hit_fields(events.pivot_params(scan).join(own, SESSION, "left_semi"), spec)
+
+
+def flagged_events(
+    flat: DataFrame, spec: AttributionSpec = PRESET, rules: str = "model", keyed_only: bool = True, dates: Dates = None
+) -> DataFrame:
+    """Anchored hits with their session attributes, in one sliced scan.
+    ``dates`` limits keyed hits to sessions with a hit on one of them."""
+    hits = keyed_hits(flat, spec, dates) if keyed_only else hits_with_fields(flat, spec)
     return attribution.anchor_scan(hits, spec, with_attributes=True, rules=rules).where(
         F.col("anchor_event_page").isNotNull()
     )
@@ -60,20 +94,15 @@ def spine(flat: DataFrame, source_master: DataFrame, device_master: DataFrame) -
     )
 
 
-def in_dates(dates: tuple | None) -> Column:
-    """Whether a row's date lies in the range; every row does without one."""
-    return F.lit(True) if dates is None else F.col("event_date").between(F.lit(dates[0]), F.lit(dates[1]))
-
-
 def report_counts(
-    flat: DataFrame, spec: AttributionSpec = PRESET, rules: str = "model", flagged: DataFrame | None = None, dates: tuple | None = None
+    flat: DataFrame, spec: AttributionSpec = PRESET, rules: str = "model", flagged: DataFrame | None = None, dates: Dates = None
 ) -> DataFrame:
     """Counts per cell and page. ``flagged`` reuses anchored, flagged hits of
     ``flat`` computed with the same rules (hits without a key are dropped).
     Only hits in ``dates`` are counted; their anchors and session attributes
-    still come from all of ``flat``."""
+    still come from their whole sessions."""
     if flagged is None:
-        flagged = flagged_events(flat, spec, rules)
+        flagged = flagged_events(flat, spec, rules, dates=dates)
     else:
         flagged = flagged.where(F.col(sessions.KEY).isNotNull())
     return funnel.report_counts(flagged.where(in_dates(dates)), spec)
@@ -86,10 +115,9 @@ def attribution_mart(
     spec: AttributionSpec = PRESET,
     rules: str = "model",
     flagged: DataFrame | None = None,
-    dates: tuple | None = None,
+    dates: Dates = None,
 ) -> DataFrame:
-    """The 40-column report over all of ``flat``, or its rows in the range
-    ``dates``. ``rules='script'`` reads entrance sources the script's way
+    """The 40-column report over all of ``flat``, or its rows on ``dates``. ``rules='script'`` reads entrance sources the script's way
     (utm_source values on any page)."""
     cells = spine(flat.where(in_dates(dates)), source_master, device_master)
     return mart.assemble(cells, report_counts(flat, spec, rules, flagged, dates), spec)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import as_date, window_bounds
 from landfall import runtime
 from landfall.operators import attribution, events, funnel, journeys, mart, quality, sessions, trends, validation, volumes
-from landfall.plans import build, diagnostics, refresh
+from landfall.plans import build, diagnostics, refresh, repair
 from landfall.schemas import ANCHORED_COLUMNS, REPORT_KEYS
 from landfall.sources.export import scan_date_shards
 from landfall.sources import sinks
@@ -58,8 +58,11 @@ def _bounds(t: Tables, start, end) -> tuple[dt.date, dt.date]:
 
 
 def scan_date_shards_job(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    """Export shards of an inclusive range; an absent bound is the refresh window's."""
+    """Export shards of an inclusive range. Without bounds it is the refresh window; a lone start runs to the newest shard."""
     t = Tables(spark, root)
+    if start is not None and end is None:
+        newest = t.export().agg(F.max("shard_date")).first()[0]
+        end = dt.datetime.strptime(newest, "%Y%m%d").date()
     return scan_date_shards(t.export(), *_bounds(t, start, end))
 
 
@@ -528,6 +531,24 @@ def backfill_refresh_range(spark: SparkSession, root: str, first=None, last=None
     return refresh.read_mart(spark, mart_target)
 
 
+def repair_flat_loads(spark: SparkSession, root: str) -> DataFrame:
+    """New content of the flat table after reloading the dates whose row number differs from the export's."""
+    t = Tables(spark, root)
+    work = runtime.fresh_dir(spark, "repair-flat")
+    target = _stage_flat(t, work)
+    repair.repair_flat_loads(t.export(), target, f"{work}/journal")
+    return refresh.read_stored_flat(spark, target)
+
+
+def repair_report(spark: SparkSession, root: str) -> DataFrame:
+    """New content of the report after repairing the flat table and rebuilding the dates that this changes."""
+    t = Tables(spark, root)
+    work = runtime.fresh_dir(spark, "repair-report")
+    flat_target, mart_target = _stage_flat(t, work), _stage_mart(t, work)
+    repair.repair_report(t.export(), t.source_master(), t.device_master(), flat_target, mart_target, f"{work}/journal")
+    return refresh.read_mart(spark, mart_target)
+
+
 def window_edge_loss(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Report counts lost by building the window from the window's rows only."""
     flat, sm, dm = _mart_inputs(spark, root)

@@ -819,3 +819,30 @@ QUERIES |= {
     "attribution_intervals": ATTRIBUTION_INTERVALS,
     "landing_credit_models": LANDING_CREDIT_MODELS,
 }
+
+# Repairs --------------------------------------------------------------------
+
+_REPAIRED = f"""
+given AS ({FLATTEN_PARAMS}),
+faulty AS (
+  SELECT g.event_date FROM (SELECT event_date, count(*) AS n FROM given GROUP BY event_date) g
+  LEFT JOIN (SELECT event_date, count(*) AS n FROM flat_params GROUP BY event_date) s ON g.event_date = s.event_date
+  WHERE g.n IS DISTINCT FROM s.n
+),
+repaired AS (
+  SELECT * FROM flat_params WHERE event_date NOT IN (FROM faulty)
+  UNION ALL BY NAME SELECT * FROM given WHERE event_date IN (FROM faulty)
+)"""
+REPAIR_FLAT_LOADS = f"WITH {_REPAIRED} SELECT * FROM repaired"
+
+REPAIR_REPORT = f"""
+WITH {_REPAIRED},
+before AS ({ATTRIBUTION_MART}),
+after AS ({_mart("model", "repaired")}),
+stale AS (
+  SELECT event_date FROM (FROM before EXCEPT ALL FROM after) UNION SELECT event_date FROM (FROM after EXCEPT ALL FROM before)
+)
+SELECT * FROM funnel_mart WHERE event_date NOT IN (FROM stale)
+UNION ALL BY NAME SELECT * FROM after WHERE event_date IN (FROM stale)"""
+
+QUERIES |= {"repair_flat_loads": REPAIR_FLAT_LOADS, "repair_report": REPAIR_REPORT}
