@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import as_date, window_bounds
 from landfall import runtime
 from landfall.operators import attribution, events, funnel, journeys, mart, quality, sessions, trends, validation, volumes
-from landfall.plans import build, diagnostics, refresh, repair
+from landfall.plans import build, diagnostics, reach, refresh, repair
 from landfall.schemas import ANCHORED_COLUMNS, REPORT_KEYS
 from landfall.sources.export import scan_date_shards
 from landfall.sources import sinks
@@ -300,6 +300,17 @@ def completion_rate(spark: SparkSession, root: str) -> DataFrame:
     return mart.completion_rate(Tables(spark, root).mart())
 
 
+def landing_reach(spark: SparkSession, root: str, ranges: list[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Sessions per landing page over date ranges (by default the last 7, 28 and 90 days), from stored daily summaries."""
+    flat = Tables(spark, root).flat()
+    if ranges is None:
+        newest = default_as_of(flat) - dt.timedelta(days=PRESET.refresh_to_days)
+        ranges = [(newest - dt.timedelta(days=n - 1), newest) for n in (7, 28, 90)]
+    target = runtime.fresh_dir(spark, "landing-reach")
+    reach.store_summaries(flat, target, (min(a for a, _ in ranges), max(b for _, b in ranges)))
+    return reach.landing_reach(reach.read_summaries(spark, target), ranges)
+
+
 def approx_funnel_session_counts(spark: SparkSession, root: str) -> DataFrame:
     counts = build.approx_report_counts(Tables(spark, root).flat())
     return counts.select(*REPORT_KEYS, *PRESET.session_measures())

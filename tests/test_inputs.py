@@ -24,6 +24,8 @@ def test_flat_range_honours_each_bound_alone(spark, data_dir):
 def test_one_shard_bound_is_kept(spark, data_dir):
     shards = jobs.scan_date_shards_job(spark, f"{data_dir}/sf0.001", start=dt.date(2026, 12, 1)).agg(F.min("shard_date")).first()[0]
     assert shards == "20261201"
+    late = jobs.scan_date_shards_job(spark, f"{data_dir}/sf0.001", start=dt.date(2026, 12, 29)).agg(F.min("shard_date"), F.max("shard_date"))
+    assert tuple(late.first()) == ("20261229", "20261231")
 
 
 def test_export_in_folders_by_shard_is_pruned(spark, tmp_path):
