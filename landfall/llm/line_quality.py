@@ -2,7 +2,9 @@
 
 A line that stands in many different documents of one host (a licence note, a
 menu, a footer) is no content. Such lines are removed, and documents of which
-little else is left are rejected. Near copies of one text count as one document.
+little else is left are rejected. Copies of one text count as one document. Texts that
+many others share for the most part don't count: their lines are frequent because the
+whole text was copied with small edits. Only Spark functions are used.
 
 Defined results: NULL text is an empty text (no words, so rejected); a NULL host
 is a host of its own; repeated rows each get the same verdict; an empty table
@@ -17,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.common import ROW, SPACES, packed, stored_rows, unpacked, words
-from landfall.llm.near_duplicates import text_classes, text_digest
+from landfall.llm.near_duplicates import text_digest
 from landfall.runtime import materialize
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+#: Word windows that stand for a text (those with the smallest hashes) when edited copies are told.
+SKETCH = 8
 
 
 def _lines(text: Column) -> Column:
@@ -40,7 +44,7 @@ def _lines(text: Column) -> Column:
 
 def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
     """One row per document: counts of words, symbols, repeated lines and repeated word windows,
-    and what the line rule needs (``lines`` with the words of each, ``print`` of the text)."""
+    and what the line rule needs (``lines`` with the words of each, ``print`` and ``sketch`` of the text)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     base = docs.select(
         "doc_id",
@@ -91,22 +95,38 @@ def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         "lines",
         "print",
+        F.slice(F.sort_array(F.array_distinct("windows")), 1, SKETCH).alias("sketch"),
     )
 
 
-def frequent_lines(stats: DataFrame, classes: DataFrame, min_docs: int = 20, share: float = 0.002) -> DataFrame:
-    """(host, h) of the lines that at least ``min_docs`` documents and ``share`` of all documents of a host hold.
+def _same(host: str, of: str) -> Column:
+    return F.col(host).eqNullSafe(F.col(of))
 
-    All copies and near copies of one text, a class of ``classes``, are one document
-    in both counts. Copies and counts combine before each shuffle, so a line of a
-    third of all documents is no load on one task.
+
+def own_texts(stats: DataFrame, min_docs: int) -> DataFrame:
+    """One row per host and different text, without the texts that are edited copies.
+
+    These share over half of their sketch with at least ``min_docs`` texts of the host.
+    """
+    texts = materialize(stats.groupBy("host", "print").agg(F.first("lines").alias("lines"), F.first("sketch").alias("sketch")), "line-texts")
+    windows = texts.select("host", "print", F.size("sketch").alias("n"), F.explode("sketch").alias("w"))
+    common = windows.groupBy(F.col("host").alias("on"), F.col("w").alias("window")).count().where(F.col("count") >= min_docs)
+    shared = windows.join(common, (F.col("w") == F.col("window")) & _same("host", "on")).groupBy("host", "print", "n").count()
+    copied = shared.where(2 * F.col("count") > F.col("n")).select(F.col("host").alias("on"), F.col("print").alias("of"))
+    return texts.join(copied, (F.col("print") == F.col("of")) & _same("host", "on"), "left_anti")
+
+
+def frequent_lines(stats: DataFrame, min_docs: int = 20, share: float = 0.002) -> DataFrame:
+    """(on, line) of the lines that at least ``min_docs`` texts and ``share`` of all texts of a host hold.
+
+    Counts combine before the shuffle, so a line of a third of all documents is no
+    load on one task.
     """
-    texts = stats.groupBy("host", "print").agg(F.first(F.array_distinct("lines.h")).alias("lines"))
-    classed = materialize(texts.join(classes, F.col("print") == F.col("d")).select("host", "class", "lines"), "line-classes")
-    lines = classed.select("host", "class", F.explode("lines").alias("h")).where("h is not null").distinct()
+    texts = own_texts(stats, min_docs)
+    lines = texts.select("host", F.explode(F.array_distinct("lines.h")).alias("h")).where("h is not null")
     counts = lines.groupBy("host", "h").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs)
-    hosts = classed.select("host", "class").distinct().groupBy(F.col("host").alias("of")).agg(F.count("*").alias("all"))
-    return counts.join(hosts, F.col("host").eqNullSafe(F.col("of"))).where(F.col("docs") >= share * F.col("all")).select("host", "h")
+    hosts = texts.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("all"))
+    return counts.join(hosts, _same("host", "of")).where(F.col("docs") >= share * F.col("all")).select(F.col("host").alias("on"), F.col("h").alias("line"))
 
 
 def judge(docs: DataFrame, host: str = "source", min_docs: int = 20, share: float = 0.002, min_left: float = 0.3) -> DataFrame:
@@ -117,17 +137,16 @@ def judge(docs: DataFrame, host: str = "source", min_docs: int = 20, share: floa
     without the frequent lines. ``dropped`` has the hashes of those lines.
     """
     stats = stored_rows(text_statistics(docs, host), "line-quality")
-    found = frequent_lines(stats, text_classes(docs), min_docs, share).select(F.col("host").alias("on"), F.col("h").alias("line"))
     lines = stats.select(ROW, "host", F.explode("lines").alias("x")).select(ROW, "host", "x.h", "x.n")
     gone = (
-        lines.join(found, (F.col("h") == F.col("line")) & F.col("host").eqNullSafe(F.col("on")))
+        lines.join(frequent_lines(stats, min_docs, share), (F.col("h") == F.col("line")) & _same("host", "on"))
         .groupBy(F.col(ROW).alias("at"))
         .agg(F.sum("n").alias("n_line_words"), F.collect_set("h").alias("dropped"))
     )
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     removed = F.coalesce("n_line_words", F.lit(0))
     return (
-        stats.drop("lines", "print")
+        stats.drop("lines", "print", "sketch")
         .join(gone, F.col(ROW) == F.col("at"), "left")
         .select(
             "doc_id",
