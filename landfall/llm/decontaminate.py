@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,19 +123,22 @@ def find_items(texts: list[str], items: Items) -> Iterator[tuple[int, object, in
     for k, low in zip(which[enough], (key[enough] & ((1 << 40) - 1)) - 1, strict=True):
         code, most = items.codes[k], int(items.edits[k])
         width = 2 * most + 1
-        start = max(0, int(low) * width - most)
-        stop = min(len(codes), (int(low) + 2) * width + len(code) + most)
-        edits, end = _align(code, codes[start:stop])
-        if edits > most:
-            continue
-        _, length = _align(code[::-1], codes[max(start, start + end - len(code) - most) : start + end][::-1])
-        doc = int(np.searchsorted(begins, start + end - 1, "right")) - 1
-        places = plain[doc][1]
-        last, first = start + end - 1 - begins[doc], start + end - length - begins[doc]
-        found = (doc, items.ids[k], int(places[max(0, first)]), int(places[min(last, len(places) - 1)]) + 1, edits)
-        if found not in seen:
-            seen.add(found)
-            yield found
+        start, stop = int(low) * width - most, (int(low) + 2) * width + len(code) + most
+        # A band can reach into neighbouring texts; each of them is aligned alone.
+        for doc in range(max(0, int(np.searchsorted(begins, start, "right")) - 1), min(len(plain), int(np.searchsorted(begins, stop)))):
+            own, places = plain[doc]
+            from_, to = max(0, start - begins[doc]), min(len(own), stop - begins[doc])
+            if to - from_ < len(code) - most:
+                continue
+            edits, end = _align(code, own[from_:to])
+            if edits > most:
+                continue
+            end += from_
+            _, length = _align(code[::-1], own[max(from_, end - len(code) - most) : end][::-1])
+            found = (doc, items.ids[k], int(places[end - length]), int(places[end - 1]) + 1, edits)
+            if found not in seen:
+                seen.add(found)
+                yield found
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Items]:
@@ -151,16 +155,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK
     def searched(items: Items) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
-        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts = batch["text"].tolist()
+                texts = batch["text"].to_pylist()
                 for part in parts(texts):
-                    found = pd.DataFrame(list(find_items(texts[part], shared.value)), columns=["doc_id", "item_id", "start", "end", "edits"])
-                    found["doc_id"] = batch["doc_id"].iloc[part].take(found["doc_id"]).to_numpy()
-                    yield found
+                    doc, item, *places = list(zip(*find_items(texts[part], shared.value), strict=True)) or [[]] * 5
+                    ids = batch["doc_id"].take(pa.array([part.start + k for k in doc], pa.int64()))
+                    columns = [pa.array(c, t) for c, t in zip(places, (pa.int64(), pa.int64(), pa.int32()), strict=True)]
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(item, item_type), *columns], ["doc_id", "item_id", "start", "end", "edits"])
 
-        return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(search, schema)
+        return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(search, schema)
 
+    # Ids stay in Arrow: pandas would turn whole numbers beside a NULL into floating point.
+    item_type = benchmark.select("item_id").limit(0).toArrow().schema.field(0).type
     types = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
     schema = "doc_id {}, item_id {}, start long, end long, edits int".format(*types)
     return reduce(DataFrame.union, map(searched, _blocks(benchmark, block_chars)))

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -207,10 +208,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     vocab = vocabulary(counts)
     shared = docs.sparkSession.sparkContext.broadcast((vocab, fit(learning, vocab)))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Ids stay in Arrow: pandas would turn whole numbers beside a NULL into floating point.
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab, model = shared.value
         for batch in batches:
-            rows = batch["text"].tolist()
+            rows = batch["text"].to_pylist()
             for part in parts(rows):
                 code, text, tail = _tokens(rows[part])
                 output, count = _look_up(vocab, code, tail)
@@ -222,21 +224,21 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 add = lambda x: np.bincount(text, x, size)
                 ends = np.searchsorted(text[rare], np.arange(size + 1))
                 left = code[rare].view(np.int64)
-                yield pd.DataFrame(
-                    {
-                        "doc_id": batch["doc_id"].iloc[part],
-                        "train": batch["train"].iloc[part],
-                        "n_tokens": np.bincount(text, minlength=size),
-                        "n_held": add(~rare).astype(np.int64),
-                        "held_log": add(log_count),
-                        "part_score": add(total),
-                        "rare": [left[ends[k] : ends[k + 1]] for k in range(size)],
-                    }
-                )
+                own = batch.slice(part.start, size)
+                columns = {
+                    "doc_id": own["doc_id"],
+                    "train": own["train"],
+                    "n_tokens": pa.array(np.bincount(text, minlength=size), pa.int64()),
+                    "n_held": pa.array(add(~rare).astype(np.int64)),
+                    "held_log": pa.array(add(log_count)),
+                    "part_score": pa.array(add(total)),
+                    "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(left)),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, train boolean, n_tokens long, n_held long, held_log double, part_score double, rare array<long>"
-    partial = stored_rows(texts.mapInPandas(score, schema), "lm-scores")
+    partial = stored_rows(texts.mapInArrow(score, schema), "lm-scores")
     rare = partial.select(ROW, F.explode("rare").alias("w")).groupBy(ROW, "w").agg(F.count("*").alias("times"))
     found = rare.join(counts, F.col("w") == F.col("h")).groupBy(F.col(ROW).alias("of")).agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("log"))
     log = F.coalesce("log", F.lit(0.0))
