@@ -41,6 +41,8 @@ SESSION_PARTS = ["_ku", "_kun", "_ks", "_ksn"]
 SLICE = "_kb"
 SLICE_KEYS = SESSION_PARTS + [SLICE]
 MIN_LONG = -(2**63)
+#: Slices of hits without browser and session id that one task carries anchors through: an hour of them.
+ANONYMOUS_PART = 3600
 
 SESSION_ATTRIBUTES = [
     "session_device_category",
@@ -103,12 +105,27 @@ def slice_window():
     return Window.partitionBy(*SLICE_KEYS).orderBy(*hit_order())
 
 
+def _carry_over_hours(slices: DataFrame) -> DataFrame:
+    """Fills ``_carry`` of hits without browser and session id from earlier hours.
+
+    There is one row per hour of such traffic (under 100,000 in ten years), which
+    bounds the window and the broadcast.
+    """
+    hour = F.col("_owner.hour")
+    known = F.when(F.col("_slice_last").isNotNull(), F.col(SLICE))
+    hours = slices.where(hour.isNotNull()).groupBy(hour.alias("_hour")).agg(F.max_by("_slice_last", known).alias("last"))
+    earlier = F.last("last", ignorenulls=True).over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1))
+    joined = slices.join(F.broadcast(hours.select("_hour", earlier.alias("_earlier"))), hour == F.col("_hour"), "left")
+    return joined.withColumn("_carry", F.coalesce("_carry", "_earlier")).drop("_hour", "_earlier")
+
+
 def anchor_scan(
     hits: DataFrame,
     spec: AttributionSpec = PRESET,
     with_attributes: bool = False,
     rules: str = "model",
     with_slices: bool = False,
+    keyed_only: bool = False,
 ) -> DataFrame:
     """Adds ``anchor_event_page`` to every hit, keeping the row count.
 
@@ -117,6 +134,7 @@ def anchor_scan(
     (``SESSION_ATTRIBUTES``), NULL for hits without a session key.
     With ``with_slices``, keeps the columns that a window over each slice in
     hit order needs (``slice_window``); the rows are partitioned for it.
+    ``keyed_only`` says that all hits have a browser and a session id.
     """
     keyed = slice_keyed(hits, spec)
     w = slice_window()
@@ -145,11 +163,16 @@ def anchor_scan(
     # parts where the key is NULL (so NULL-key slices do not pile up in one
     # task). Both windows below need no other partitioning: the carried-in
     # anchor per (upid, session id) and the attributes per session key.
+    # The traffic of nobody in particular is one session with a slice for every
+    # second, so its slices are also parted by the hour.
     key = F.col(sessions.KEY)
-    owner = F.struct(key.alias("k"), *[F.when(key.isNull(), F.col(c)).alias(c) for c in SESSION_PARTS])
+    hour = F.when(F.col("_kun") & F.col("_ksn"), F.floor(F.col(SLICE) / ANONYMOUS_PART))
+    owner = F.struct(key.alias("k"), *[F.when(key.isNull(), F.col(c)).alias(c) for c in SESSION_PARTS], hour.alias("hour"))
     slices = slices.withColumn("_owner", owner)
     before = Window.partitionBy("_owner", *SESSION_PARTS).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_carry", F.last("_slice_last", ignorenulls=True).over(before))
+    if not keyed_only:
+        slices = _carry_over_hours(slices)
     carried = ["_carry"]
     if with_attributes:
         session = Window.partitionBy("_owner")

@@ -83,7 +83,7 @@ def flagged_events(
     """Anchored hits with their session attributes, in one sliced scan.
     ``dates`` limits keyed hits to sessions with a hit on one of them."""
     hits = keyed_hits(flat, spec, dates) if keyed_only else hits_with_fields(flat, spec)
-    return attribution.anchor_scan(hits, spec, with_attributes=True, rules=rules).where(
+    return attribution.anchor_scan(hits, spec, with_attributes=True, rules=rules, keyed_only=keyed_only).where(
         F.col("anchor_event_page").isNotNull()
     )
 

@@ -197,7 +197,7 @@ def click_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _credited_hits(spark: SparkSession, root: str, with_slices: bool = False) -> DataFrame:
-    return attribution.anchor_scan(build.keyed_hits(Tables(spark, root).flat()), with_slices=with_slices)
+    return attribution.anchor_scan(build.keyed_hits(Tables(spark, root).flat()), with_slices=with_slices, keyed_only=True)
 
 
 def ordered_funnel(spark: SparkSession, root: str) -> DataFrame:

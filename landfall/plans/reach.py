@@ -34,7 +34,7 @@ SUMMARIES = (
 
 def daily_summaries(flat: DataFrame, dates: build.Dates = None, spec: AttributionSpec = PRESET) -> DataFrame:
     """Per date and landing page, sketches of the sessions that landed there and of those that opened the survey."""
-    anchored = credited(attribution.anchor_scan(build.keyed_hits(flat, spec, dates), spec)).where(build.in_dates(dates))
+    anchored = credited(attribution.anchor_scan(build.keyed_hits(flat, spec, dates), spec, keyed_only=True)).where(build.in_dates(dates))
     met = lambda name: F.max(step_condition(spec.step(name)))
     # One row per session first, so a busy session costs a sketch no more than any other.
     visits = anchored.groupBy("event_date", F.col("anchor_event_page").alias("event_page_location"), KEY).agg(

@@ -152,7 +152,9 @@ def test_slicing_does_not_change_anchors(spark):
     assert whole[(at_0920, fx.VIEW)] == "/official-events/6"
 
 
-def test_hits_of_nobody_are_split_by_the_second(spark):
+@pytest.mark.parametrize("seconds", [120, 3600])
+def test_hits_of_nobody_are_split_by_the_second(spark, monkeypatch, seconds):
+    monkeypatch.setattr(attribution, "ANONYMOUS_PART", seconds)
     rows = [fx.hit(None, None, "mobile", 1, f"09:{m:02}", fx.VIEW, f"/official-events/{m}" if m % 9 == 4 else "/home") for m in range(60)]
     plain = anchors_of(spark, rows, spec=replace(PRESET, anonymous_slice_micros=10**15))
     assert anchors_of(spark, rows) == plain and len(set(plain.values())) > 5
