@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import as_date, window_bounds
 from landfall import runtime
-from landfall.operators import attribution, events, funnel, journeys, mart, quality, sessions, trends, validation, volumes
+from landfall.operators import attribution, events, funnel, journeys, mart, quality, sessions, trends, validation, visitors, volumes
 from landfall.plans import build, diagnostics, reach, refresh, repair
 from landfall.schemas import ANCHORED_COLUMNS, REPORT_KEYS
 from landfall.sources.export import scan_date_shards
@@ -215,6 +215,16 @@ def landing_credit_models(spark: SparkSession, root: str) -> DataFrame:
     return journeys.landing_credit_models(_credited_hits(spark, root))
 
 
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cohorts of new visitors by the source of their first visit, and how many come back each week."""
+    return visitors.visitor_retention(build.keyed_hits(Tables(spark, root).flat()))
+
+
+def related_events(spark: SparkSession, root: str) -> DataFrame:
+    """For each event, the ten others that share most of its visitors."""
+    return visitors.related_events(events.pivot_params(Tables(spark, root).flat()))
+
+
 # Report -------------------------------------------------------------------
 
 

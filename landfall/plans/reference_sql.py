@@ -846,3 +846,47 @@ SELECT * FROM funnel_mart WHERE event_date NOT IN (FROM stale)
 UNION ALL BY NAME SELECT * FROM after WHERE event_date IN (FROM stale)"""
 
 QUERIES |= {"repair_flat_loads": REPAIR_FLAT_LOADS, "repair_report": REPAIR_REPORT}
+
+# Visitors -------------------------------------------------------------------
+
+VISITOR_RETENTION = (
+    _with(HITS, FLAG_PARTS, _flags("model"))
+    + """, visits AS (
+  SELECT upid, user_unique_session_id, min(event_date) AS day, min(event_ts) AS began FROM anchored WHERE user_unique_session_id IS NOT NULL GROUP BY ALL
+), placed AS (
+  SELECT v.*, entrance_source, row_number() OVER (PARTITION BY upid ORDER BY day, began NULLS FIRST, user_unique_session_id) AS n
+  FROM visits v JOIN flags USING (user_unique_session_id)
+), cohorts AS (
+  SELECT upid, CAST(date_trunc('week', day) AS DATE) AS cohort_week, entrance_source AS first_source FROM placed WHERE n = 1
+), grid AS (
+  SELECT cohort_week, first_source, count(*) AS visitors,
+         unnest(range(0, 1 + date_diff('day', cohort_week, (SELECT CAST(date_trunc('week', max(day)) AS DATE) FROM visits)) // 7)) AS weeks_later
+  FROM cohorts GROUP BY cohort_week, first_source
+), back AS (
+  SELECT cohort_week, first_source, date_diff('day', cohort_week, CAST(date_trunc('week', day) AS DATE)) // 7 AS weeks_later, count(DISTINCT upid) AS returned
+  FROM visits JOIN cohorts USING (upid) GROUP BY ALL
+)
+SELECT cohort_week, first_source, weeks_later, visitors, coalesce(returned, 0) AS returned, coalesce(returned, 0) / visitors AS return_rate
+FROM grid LEFT JOIN back USING (cohort_week, first_source, weeks_later)"""
+)
+
+RELATED_EVENTS = (
+    _with(HITS)
+    + """, viewed AS (
+  SELECT DISTINCT upid, regexp_extract(split_part(page_location, '?', 1), 'official-events/([0-9]+)', 1) AS event_id
+  FROM hits WHERE upid IS NOT NULL AND regexp_matches(split_part(page_location, '?', 1), 'official-events/[0-9]')
+), sizes AS (
+  SELECT event_id, count(*) AS n FROM viewed GROUP BY event_id
+), pairs AS (
+  SELECT a.event_id, b.event_id AS related_event_id, count(*) AS shared_visitors
+  FROM viewed a JOIN viewed b ON a.upid = b.upid AND a.event_id <> b.event_id GROUP BY ALL
+), rated AS (
+  SELECT p.*, shared_visitors / (s.n + r.n - shared_visitors) AS similarity
+  FROM pairs p JOIN sizes s ON p.event_id = s.event_id JOIN sizes r ON p.related_event_id = r.event_id
+)
+SELECT event_id, row_number() OVER (PARTITION BY event_id ORDER BY similarity DESC, shared_visitors DESC, related_event_id) AS position,
+       related_event_id, shared_visitors, similarity
+FROM rated QUALIFY position <= 10"""
+)
+
+QUERIES |= {"visitor_retention": VISITOR_RETENTION, "related_events": RELATED_EVENTS}

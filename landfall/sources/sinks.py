@@ -173,27 +173,18 @@ def upsert_by_grain(df: DataFrame, target: str, schema: T.StructType, keys: list
     overwrite_partitions(merged, target)
 
 
-def replace_groups(new: DataFrame, target: str, keys: list[str], partition: str, schema: T.StructType) -> None:
-    """Replaces every stored row whose ``keys`` (NULL equal to NULL) match a
-    row of ``new`` with the rows of ``new``; the table is partitioned by
-    ``partition``, a column of ``new`` that is a function of the keys.
-
-    Only the partitions holding new rows are read and rewritten, so the
-    cost follows the size of the change, not of the table. Rerunning with
-    the same rows gives the same table.
+def add_version(new: DataFrame, target: str, version: str) -> None:
+    """Writes a version of some groups beside the stored ones, which keep their files.
+
+    ``version`` is a column that grows from write to write and partitions the table.
+    Writing a version again replaces it. Rows that later versions replace stay
+    stored; to drop them, write what ``latest_versions`` returns to a new table.
     """
-    spark = new.sparkSession
-    staged = runtime.materialize(new.select(*schema.fieldNames()), "replace-groups")
-    touched = [r[0] for r in staged.select(partition).distinct().collect()]
-    if not touched:
-        return
-    merged = staged
-    if exists(spark, target):
-        in_touched = F.col(partition).isin([v for v in touched if v is not None])
-        if None in touched:
-            in_touched = in_touched | F.col(partition).isNull()
-        stored = read_table(spark, target, schema).where(in_touched)
-        groups = staged.select(*keys).distinct()
-        kept = stored.join(groups, [stored[k].eqNullSafe(groups[k]) for k in keys], "left_anti")
-        merged = runtime.materialize(kept.unionByName(staged), "replace-groups-merged")
-    overwrite_partitions(merged, target, partitions=(partition,), cluster=None)
+    overwrite_partitions(new, target, partitions=(version,), cluster=None)
+
+
+def latest_versions(table: DataFrame, key: str, version: str) -> DataFrame:
+    """Of each group of rows with the same ``key`` (NULL equal to NULL), those of its latest version."""
+    latest = table.groupBy(F.col(key).alias("_of")).agg(F.max(version).alias("_latest"))
+    mine = F.col(key).eqNullSafe(F.col("_of")) & (F.col(version) == F.col("_latest"))
+    return table.join(latest, mine, "left_semi")

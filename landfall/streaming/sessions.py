@@ -11,11 +11,13 @@ therefore:
    merge exactly as in the batch pivot;
 3. recomputes those browsers with the batch operators (the sliced anchor
    scan, or the session attribute parts);
-4. replaces those browsers' rows in the result table.
+4. writes those browsers' rows as a new version; readers take the latest
+   version of each browser.
 
-A trigger costs the size of the browsers it touches. The store and the
-results are written idempotently per trigger, and the checkpoint records
-which triggers finished, so a restart resumes from the kept state.
+A trigger reads and writes what belongs to the browsers it touches and leaves
+all other result files alone. The store and the results are written
+idempotently per trigger, and the checkpoint records which triggers finished,
+so a restart resumes from the kept state.
 
 Session attributes are stored as reduced parts per (browser, session key)
 and combined per key when read. The NULL key, which spans browsers, is
@@ -24,7 +26,7 @@ exact as well.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,7 +57,7 @@ STORE_SCHEMA = T.StructType(
 )
 
 
-def user_bucket(buckets: int = BUCKETS) -> F.Column:
+def user_bucket(buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(F.col("upid")), F.lit(buckets)).cast("int")
 
 
@@ -63,7 +65,7 @@ def touched_hits(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     """Stores the trigger's rows and returns the re-pivoted hits of every
     browser the trigger touched (all their stored rows, old and new)."""
     spark = batch.sparkSession
-    rows = batch.withColumn(USER_BUCKET, user_bucket()).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    rows = batch.withColumn(USER_BUCKET, user_bucket()).withColumn(BATCH, _version(batch_id))
     sinks.overwrite_partitions(rows.select(*STORE_SCHEMA.fieldNames()), store, partitions=(USER_BUCKET, BATCH), cluster=None)
     users = rows.select("upid", USER_BUCKET).distinct()
     buckets = [r[0] for r in users.select(USER_BUCKET).distinct().collect()]
@@ -91,10 +93,18 @@ def _run(spark: SparkSession, export_path: str, checkpoint: str, files_per_trigg
 
 ANCHOR_SCHEMA = T.StructType(
     [T.StructField(c, T.DateType() if c == "event_date" else T.TimestampType() if c == "event_ts" else T.StringType()) for c in ANCHORED_COLUMNS]
-    + [T.StructField("upid", T.StringType()), T.StructField(USER_BUCKET, T.IntegerType())]
+    + [T.StructField("upid", T.StringType()), T.StructField(BATCH, T.LongType())]
 )
 
 
+def _version(batch_id: int) -> Column:
+    return F.lit(batch_id).cast("long")
+
+
+def _latest(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    return sinks.latest_versions(sinks.read_or_empty(spark, target, schema), "upid", BATCH)
+
+
 def stream_anchor_attribution(
     spark: SparkSession,
     export_path: str,
@@ -109,11 +119,11 @@ def stream_anchor_attribution(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         hits = events.hit_fields(touched_hits(batch, batch_id, store), spec)
-        anchored = attribution.anchor_scan(hits, spec).withColumn(USER_BUCKET, user_bucket())
-        sinks.replace_groups(anchored, target, ["upid"], USER_BUCKET, ANCHOR_SCHEMA)
+        anchored = attribution.anchor_scan(hits, spec).withColumn(BATCH, _version(batch_id))
+        sinks.add_version(anchored.select(*ANCHOR_SCHEMA.fieldNames()), target, BATCH)
 
     _run(spark, export_path, checkpoint, files_per_trigger, step)
-    return sinks.read_or_empty(spark, target, ANCHOR_SCHEMA).select(*ANCHORED_COLUMNS)
+    return _latest(spark, target, ANCHOR_SCHEMA).select(*ANCHORED_COLUMNS)
 
 
 def _parts_schema(spec: AttributionSpec) -> T.StructType:
@@ -121,7 +131,7 @@ def _parts_schema(spec: AttributionSpec) -> T.StructType:
     for name in sessions.hit_parts(spec):
         kind = T.StringType() if name == "_dev" else T.TimestampType() if name in ("_v", "_l", "_r") else T.BooleanType()
         fields.append(T.StructField(name, kind))
-    return T.StructType(fields + [T.StructField(USER_BUCKET, T.IntegerType())])
+    return T.StructType(fields + [T.StructField(BATCH, T.LongType())])
 
 
 def stream_session_flags(
@@ -139,11 +149,11 @@ def stream_session_flags(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         hits = events.hit_fields(touched_hits(batch, batch_id, store), spec)
-        parts = hits.groupBy("upid", sessions.KEY).agg(*sessions.part_aggregates(spec)).withColumn(USER_BUCKET, user_bucket())
-        sinks.replace_groups(parts, target, ["upid"], USER_BUCKET, schema)
+        parts = hits.groupBy("upid", sessions.KEY).agg(*sessions.part_aggregates(spec)).withColumn(BATCH, _version(batch_id))
+        sinks.add_version(parts, target, BATCH)
 
     _run(spark, export_path, checkpoint, files_per_trigger, step)
-    parts = sinks.read_or_empty(spark, target, schema)
+    parts = _latest(spark, target, schema)
     return parts.groupBy(sessions.KEY).agg(*sessions.part_aggregates(spec, reduced=True)).select(
         sessions.KEY, *sessions.flag_columns(spec)
     )

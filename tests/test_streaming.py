@@ -71,6 +71,19 @@ def test_anchor_stream_equals_batch_despite_order_and_restart(spark, export_dir)
     assert credited[120] == "/official-events/9"
 
 
+def test_a_trigger_leaves_files_of_other_browsers_alone(spark, export_dir):
+    work = tempfile.mkdtemp(prefix="landfall-stream-")
+    stored = lambda: {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(f"{work}/out") for f in fs if f.endswith(".parquet")}
+    before = {}
+    for files in arrive(export_dir, "versions"):
+        got = stream_sessions.stream_anchor_attribution(spark, files, f"{work}/hits", f"{work}/out", f"{work}/ck")
+        assert before.items() < stored().items()
+        before = stored()
+    # The last file holds hits of one browser only: the other one's rows come from an earlier trigger.
+    newest = spark.read.parquet(f"{work}/out").where("batch_id = 2")
+    assert {r["upid"] for r in newest.select("upid").collect()} == {"7.7"} and got.where("user_unique_session_id is null").count() == 1
+
+
 def test_flag_stream_equals_batch(spark, export_dir):
     work = tempfile.mkdtemp(prefix="landfall-stream-")
     *_, files = arrive(export_dir, "flags-files")
