@@ -1,5 +1,6 @@
 """The whole corpus pipeline over small made-up documents."""
 
+import os
 import random
 
 import corpus_pipeline
@@ -27,3 +28,17 @@ def test_all_stages(spark, tmp_path):
     assert len(set(got) & {3, 10, 11}) == 1
     assert all(r["lossless"] and r["n_pieces"] > 0 for r in got.values())
     assert got[20]["n_pieces"] < got[0]["n_pieces"]
+
+
+def test_working_tables_go_when_the_next_stage_begins(spark):
+    rows = [(k, prose(k, 60), "en", "s") for k in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    first = corpus_pipeline.quality_rules(spark, docs, "")
+    # Not written yet, so the next stage leaves its tables alone.
+    second = corpus_pipeline.near_dedup(spark, first, "")
+    assert first.count() == second.count() == 5
+    folders = list(corpus_pipeline._tables.folders)
+    exists = lambda folder: os.path.exists(folder.removeprefix("file:"))
+    assert folders and all(map(exists, folders))
+    corpus_pipeline.quality_rules(spark, docs, "")
+    assert not any(map(exists, folders))
