@@ -35,6 +35,37 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{base_dir(spark)}/landfall/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class WorkingTables:
+    """Keeps account of the tables that ``materialize`` writes, so that they can be removed when no longer read."""
+
+    _open: list[WorkingTables] = []
+
+    def __init__(self) -> None:
+        self.folders: list[str] = []
+
+    def __enter__(self) -> WorkingTables:
+        self._open.append(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._open.remove(self)
+
+    @classmethod
+    def note(cls, folder: str) -> None:
+        for tables in cls._open:
+            tables.folders.append(folder)
+
+    def read_by(self, df: DataFrame) -> bool:
+        """Whether ``df`` still reads any of the tables."""
+        names = [folder.rpartition("/")[2] for folder in self.folders]
+        return bool(names) and any(name in file for file in df.inputFiles() for name in names)
+
+    def remove(self, spark: SparkSession) -> None:
+        while self.folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(self.folders.pop())
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder and read it back.
 
@@ -44,6 +75,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
+    WorkingTables.note(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
