@@ -1,8 +1,9 @@
 """A quality classifier: perplexity under an n-gram model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model over characters. It learns
-from all documents that are labelled good. A document passes if its perplexity is
-not above a quantile of the trusted documents of its language.
+from documents that are labelled good, about ``FITTED`` of them at most, drawn by a
+hash of their ids. A document passes if its perplexity is not above a quantile of
+all trusted documents of its language.
 
 Characters are lower-case letters and a few signs; all others are one symbol. So
 the number of n-grams is bounded, whatever the corpus, and tables of all of them
@@ -30,6 +31,8 @@ LETTERS = " \n.,abcdefghijklmnopqrstuvwxyzáàâäçéèêëíîïñóôöúùû
 SYMBOLS = len(LETTERS) + 1
 ORDER = 4
 QUANTILE, SLACK = 0.99, 1.1
+#: Labelled documents that the model is fitted on. Their ids are sent to every executor.
+FITTED = 100_000
 _CODE = np.zeros(0x250, np.int64)
 for _k, _c in enumerate(LETTERS, 1):
     _CODE[[ord(_c), ord(_c.upper()) if len(_c.upper()) == 1 else ord(_c)]] = _k
@@ -92,12 +95,19 @@ def kneser_ney_probabilities(counts: np.ndarray) -> np.ndarray:
     return np.where(total > 0, (counts - cut + freed * below) / np.maximum(total, 1), below)
 
 
-def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def fitting_ids(good: DataFrame, limit: int) -> DataFrame:
+    """The ids in ``good``, or about ``limit`` of them if there are more, the same ones at every run."""
+    share = min(1.0, limit / max(1, good.count()))
+    return good.where(F.pmod(F.xxhash64("good"), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def judge(docs: DataFrame, labels: DataFrame, fitted: int = FITTED) -> DataFrame:
     """doc_id, language, perplexity for each character, the limit of the language, and whether the document is kept."""
     spark = docs.sparkSession
     texts = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
     good = labels.where("quality = 1").select(F.col("doc_id").alias("good")).distinct()
-    counted = stored_rows(count_grams(texts.join(good, F.col("doc_id") == F.col("good"), "left_semi")), "char-grams").toPandas()
+    trained = F.broadcast(fitting_ids(good, fitted))
+    counted = stored_rows(count_grams(texts.join(trained, F.col("doc_id") == F.col("good"), "left_semi")), "char-grams").toPandas()
     counts = np.zeros(SYMBOLS**ORDER, np.int64)
     counts[counted["gram"]] = counted["n"]
     model = spark.sparkContext.broadcast(kneser_ney(counts.reshape((SYMBOLS,) * ORDER)).ravel())
