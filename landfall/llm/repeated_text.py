@@ -3,7 +3,9 @@
 Two equal strings of ``LENGTH`` bytes have the same least hash of their short parts.
 That hash sends them to the same task. Each text is cut into fragments, runs of
 string starts with one such hash. Only fragments whose hash occurs again are
-gathered, and suffix arrays with common prefixes find the equal strings in them.
+gathered. Equal fragments count as one, and those that differ from all others on
+both sides of the short part hold no repeated string. Suffix arrays with common
+prefixes find the equal strings in the rest.
 
 A hash of very many fragments is split over tasks by text. Each task then also
 reports one hash for each different string of them, and counts of these join
@@ -17,6 +19,7 @@ are told apart even if ids are missing or repeated. Other columns are not read.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,8 +54,8 @@ def _least_of(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(to_end[:n], from_start[width - 1 : width - 1 + n])
 
 
-def fragments(text: bytes, length: int = LENGTH) -> list[tuple[int, int, int, bool]]:
-    """Hash, first start and number of starts of each fragment, and whether the part with this hash stands in it twice."""
+def fragments(text: bytes, length: int = LENGTH) -> list[tuple[int, int, int, int]]:
+    """Hash, first start and number of starts of each fragment, and where in it the part with this hash stands (-1: in several places)."""
     if len(text) < length:
         return []
     width = length - GRAM + 1
@@ -61,7 +64,11 @@ def fragments(text: bytes, length: int = LENGTH) -> list[tuple[int, int, int, bo
     start = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     end = np.append(start[1:], len(least))
     codes = least[start].view(np.int64).tolist()
-    return [(h, a, b - a, np.count_nonzero(x[a : b + width - 1] == least[a]) > 1) for h, a, b in zip(codes, start.tolist(), end.tolist(), strict=True)]
+    found = []
+    for h, a, b in zip(codes, start.tolist(), end.tolist(), strict=True):
+        places = np.flatnonzero(x[a : b + width - 1] == least[a])
+        found.append((h, a, b - a, int(places[0]) if len(places) == 1 else -1))
+    return found
 
 
 def repeated_starts(pieces: list[bytes], length: int = LENGTH) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -82,13 +89,37 @@ def repeated_starts(pieces: list[bytes], length: int = LENGTH) -> tuple[list[np.
     return np.split(again, cut), np.split(first, cut)
 
 
+def _to_sort(held: list[tuple], length: int) -> tuple[list[int], np.ndarray]:
+    """The fragments that a suffix array must tell apart, and how many equal ones each fragment has, itself included.
+
+    A string of ``length`` bytes around the short part holds at least half of the other
+    bytes on one side of it. So two fragments share a string only if they agree in that
+    many bytes before or after the part. This says nothing where the part stands in
+    several places of a fragment, or where other tasks hold fragments of the same hash.
+    """
+    half = (length - GRAM + 1) // 2
+    first: dict[tuple[int, bytes], int] = {}
+    same = np.array([first.setdefault((h[1], h[3]), k) for k, h in enumerate(held)])
+    unclear = {h[1] for h in held if h[4] or h[5] < 0}
+    sides: dict[int, list[tuple]] = {}
+    for k in first.values():
+        _, code, _, piece, _, at = held[k]
+        if code not in unclear:
+            before = [(code, 0, piece[at - half : at])] if at >= half else []
+            after = [(code, 1, piece[at + GRAM : at + GRAM + half])] if at + GRAM + half <= len(piece) else []
+            sides[k] = before + after
+    times = Counter(side for both in sides.values() for side in both)
+    chosen = [k for k in first.values() if k not in sides or any(times[side] > 1 for side in sides[k])]
+    return chosen, np.bincount(same, minlength=len(held))[same]
+
+
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edge = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]])))
     return edge[::2], edge[1::2]
 
 
 def _search(length: int, bins: int):
-    """A task's search: rows (row, hash, first, piece, split) in order of hash to spans.
+    """A task's search: rows (row, hash, first, piece, split, anchor) in order of hash to spans.
 
     For split groups it also gives the hashes of their different strings with
     their places, dealt over ``bins``, one row for each.
@@ -96,10 +127,16 @@ def _search(length: int, bins: int):
 
     def found(held: list[tuple]) -> pd.DataFrame:
         spans, strings, rows, places = [], [], [], []
-        again, first = repeated_starts([h[3] for h in held], length)
-        for (row, _, at, piece, split), here, new in zip(held, again, first, strict=True):
-            begin, end = _runs(here)
-            spans.extend((row, at + a, at + b - 1 + length) for a, b in zip(begin.tolist(), end.tolist(), strict=True))
+        chosen, copies = _to_sort(held, length)
+        spans.extend((h[0], h[2], h[2] + len(h[3])) for h, n in zip(held, copies.tolist(), strict=True) if n > 1)
+        again, first = repeated_starts([held[k][3] for k in chosen], length) if chosen else ([], [])
+        for k, here, new in zip(chosen, again, first, strict=True):
+            row, _, at, piece, split, _ = held[k]
+            if copies[k] > 1:
+                here[: len(piece) - length + 1] = True
+            else:
+                begin, end = _runs(here)
+                spans.extend((row, at + a, at + b - 1 + length) for a, b in zip(begin.tolist(), end.tolist(), strict=True))
             if split:
                 open_starts = np.flatnonzero(new | (~here & (np.arange(len(here)) <= len(piece) - length)))
                 strings.extend(xxhash.xxh3_128_digest(piece[a : a + length]) for a in open_starts.tolist())
@@ -176,18 +213,18 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def list_fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(row, *f) for row, text in zip(batch[ROW], batch["text"], strict=True) for f in fragments(text, length)]
-            yield pd.DataFrame(rows, columns=["row", "hash", "first", "n", "inner"])
+            yield pd.DataFrame(rows, columns=["row", "hash", "first", "n", "anchor"])
 
-    listed = materialize(texts.where(F.octet_length("text") >= length).select(ROW, "text").mapInPandas(list_fragments, "row long, hash long, first long, n long, inner boolean"), "fragments")
-    common = listed.groupBy(F.col("hash").alias("h")).agg(F.count("*").alias("times"), F.max("inner").alias("within")).where("times > 1 or within")
-    spots = listed.join(common, F.col("hash") == F.col("h")).groupBy("row").agg(F.collect_list(F.struct("hash", "first", "n", "times")).alias("spots"))
+    listed = materialize(texts.where(F.octet_length("text") >= length).select(ROW, "text").mapInPandas(list_fragments, "row long, hash long, first long, n long, anchor long"), "fragments")
+    common = listed.groupBy(F.col("hash").alias("h")).agg(F.count("*").alias("times"), F.max(F.col("anchor") < 0).alias("within")).where("times > 1 or within")
+    spots = listed.join(common, F.col("hash") == F.col("h")).groupBy("row").agg(F.collect_list(F.struct("hash", "first", "n", "anchor", "times")).alias("spots"))
     piece = F.substring("text", F.col("s.first").cast("int") + 1, (F.col("s.n") + (length - 1)).cast("int"))
     groups = F.floor(F.col("s.times") / GROUP)
     gathered = (
         texts.select(ROW, "text")
         .join(spots, F.col(ROW) == F.col("row"))
         .select("row", "text", F.explode("spots").alias("s"))
-        .select("row", F.col("s.hash").alias("hash"), F.col("s.first").alias("first"), piece.alias("piece"), (groups > 0).alias("split"), F.pmod(F.xxhash64("row"), groups + 1).alias("part"))
+        .select("row", F.col("s.hash").alias("hash"), F.col("s.first").alias("first"), piece.alias("piece"), (groups > 0).alias("split"), F.col("s.anchor").alias("anchor"), F.pmod(F.xxhash64("row"), groups + 1).alias("part"))
     )
     ordered = gathered.repartition("hash", "part").sortWithinPartitions("hash", "part").drop("part")
     # About 200 strings start in a fragment; a bin gets some 500,000 of them.
