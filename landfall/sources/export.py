@@ -9,16 +9,28 @@ second.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from landfall.functions.dates import date_range, shard_suffix
 from landfall.schemas import EXPORT_SCHEMA
 
 
+#: File footers that one task reads.
+FOOTERS_PER_TASK = 256
+
+
 class SchemaMismatch(ValueError):
     pass
 
@@ -34,8 +46,8 @@ def _shape(dt: T.DataType):
     return dt.simpleString()
 
 
-def check_schema(found: T.StructType, expected: T.StructType) -> None:
-    """Raise unless every expected column exists with the expected type."""
+def schema_problems(found: T.StructType, expected: T.StructType) -> str:
+    """What keeps ``found`` from having every expected column with the expected type; empty if nothing does."""
     have = {f.name: f.dataType for f in found.fields}
     problems = []
     for f in expected.fields:
@@ -43,25 +55,50 @@ def check_schema(found: T.StructType, expected: T.StructType) -> None:
             problems.append(f"missing column {f.name}")
         elif _shape(have[f.name]) != _shape(f.dataType):
             problems.append(f"{f.name}: found {have[f.name].simpleString()}, expected {f.dataType.simpleString()}")
-    if problems:
-        raise SchemaMismatch("export layout changed: " + "; ".join(problems))
+    return "; ".join(problems)
+
+
+def _expected(file: str, schema: T.StructType) -> T.StructType:
+    """The columns of one file: a folder that names the shard stands for that column."""
+    return T.StructType([f for f in schema.fields if f.name != "shard_date"]) if "shard_date=" in file else schema
+
+
+def _footer(uri: str) -> T.StructType:
+    system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return from_arrow_schema(pq.read_schema(path, filesystem=system))
 
 
 def check_files(spark: SparkSession, files: list[str], schema: T.StructType) -> None:
     """Raise unless every file has the expected columns.
 
-    Files in folders by shard are written together, so one file of each
-    shard is looked at there, and without the column that the folder names.
+    Tasks read the footers, and only files with a problem come back. Where a task
+    can't open or interpret a file, Spark's own reader decides about it.
     """
-    own = T.StructType([f for f in schema.fields if f.name != "shard_date"])
-    by_shard: dict[str, str] = {}
-    for file in files:
-        folder = file.rpartition("/")[0]
-        by_shard.setdefault(folder if "shard_date=" in folder else file, file)
+    if not files:
+        return
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for file in batch["file"]:
+                try:
+                    problem = schema_problems(_footer(file), _expected(file, schema))
+                except (OSError, ValueError, TypeError, pa.ArrowException, PySparkException):
+                    problem = None
+                if problem != "":
+                    found.append((file, problem))
+            yield pd.DataFrame(found, columns=["file", "problem"], dtype=object)
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(ceil(len(files) / FOOTERS_PER_TASK))
+    doubtful = listed.mapInPandas(look, "file string, problem string").collect()
+    unread = [r["file"] for r in doubtful if r["problem"] is None]
     with ThreadPoolExecutor(max_workers=16) as pool:
-        found = pool.map(lambda file: spark.read.parquet(file).schema, by_shard.values())
-        for folder, layout in zip(by_shard, found, strict=True):
-            check_schema(layout, own if "shard_date=" in folder else schema)
+        layouts = pool.map(lambda file: spark.read.parquet(file).schema, unread)
+        problems = {r["file"]: r["problem"] for r in doubtful if r["problem"]}
+        problems |= {file: schema_problems(found, _expected(file, schema)) for file, found in zip(unread, layouts, strict=True)}
+    wrong = sorted((file, problem) for file, problem in problems.items() if problem)
+    if wrong:
+        raise SchemaMismatch(f"export layout changed in {len(wrong)} files, first in {wrong[0][0]}: {wrong[0][1]}")
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
@@ -73,24 +110,28 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SC
     return spark.read.schema(schema).parquet(path)
 
 
+def _in_shards(export: DataFrame, suffixes: list[str]) -> DataFrame:
+    return export.where(F.col("shard_date").isin(suffixes))
+
+
 def scan_date_shards(export: DataFrame, start, end) -> DataFrame:
     """Rows of the shards dated start..end inclusive, all columns unchanged.
 
-    Raises if a file to be read lacks a column. ``start > end`` is an error. Dates of the range without rows add nothing;
-    rows are not filtered on their own ``event_date``.
+    Raises if any file to be read lacks a column. ``start > end`` is an error.
+    Dates of the range without rows add nothing; rows are not filtered on their own ``event_date``.
     """
     suffixes = [shard_suffix(d) for d in date_range(start, end)]
     files = [f for f in export.inputFiles() if "shard_date=" not in f or any(f"shard_date={s}/" in f for s in suffixes)]
     check_files(export.sparkSession, files, EXPORT_SCHEMA)
-    return export.where(F.col("shard_date").isin(suffixes))
+    return _in_shards(export, suffixes)
 
 
 def shard_counts(export: DataFrame, start, end) -> dict[str, int]:
     """Row count of each shard of the range; a missing shard is absent.
 
-    Reads only the ``shard_date`` column of the range's shards.
+    Reads only the ``shard_date`` column of the range's shards, and checks no layout.
     """
-    rows = scan_date_shards(export, start, end).groupBy("shard_date").count().collect()
+    rows = _in_shards(export, [shard_suffix(d) for d in date_range(start, end)]).groupBy("shard_date").count().collect()
     return {r["shard_date"]: r["count"] for r in rows}
 
 

@@ -6,12 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.plans import jobs
+from landfall.sources import export
 from landfall.sources.export import SchemaMismatch, read_export, scan_date_shards
 from landfall.streaming import clicks
 from tests import fixtures as fx
 from tests.test_streaming import hit
 
 
+def unreadable(uri):
+    raise OSError(uri)
+
+
 def test_flat_range_honours_each_bound_alone(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     flat = spark.read.parquet(f"{root}/flat_params.parquet")
@@ -45,6 +50,19 @@ def test_a_file_without_a_column_stops_the_scan(spark, tmp_path, by_shard):
         scan_date_shards(read_export(spark, f"{tmp_path}/export"), dt.date(2026, 12, 1), dt.date(2026, 12, 2))
 
 
+@pytest.mark.parametrize("own_reader", [False, True])
+def test_a_second_bad_file_of_a_shard_stops_its_scan_only(spark, tmp_path, monkeypatch, own_reader):
+    if own_reader:  # as on storage that only Spark can open
+        monkeypatch.setattr(export, "_footer", unreadable)
+    for day, column in ((1, F.col("platform")), (2, F.col("platform")), (2, F.lit(7))):
+        rows = fx.export_frame(spark, [hit(day, 3, 0, "/home")]).withColumn("platform", column)
+        rows.coalesce(1).write.mode("append").partitionBy("shard_date").parquet(f"{tmp_path}/export")
+    stored = read_export(spark, f"{tmp_path}/export")
+    assert scan_date_shards(stored, dt.date(2026, 12, 1), dt.date(2026, 12, 1)).count() == 1
+    with pytest.raises(SchemaMismatch, match="in 1 files.*platform: found int, expected string"):
+        scan_date_shards(stored, dt.date(2026, 12, 1), dt.date(2026, 12, 2))
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
 def test_click_counts_do_not_depend_on_file_order(spark, tmp_path, order):
     click = {"name": "OfficialEventsClick"}
