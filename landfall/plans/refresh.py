@@ -61,7 +61,7 @@ def in_window(lo: dt.date, hi: dt.date):
 def store_flat(flat: DataFrame, target: str, load_shard: str = EARLIER_LOADS) -> None:
     """Writes a flat table as the refresh jobs store it."""
     rows = flat.select(*FLAT_COLUMNS).withColumn(LOAD_SHARD, F.lit(load_shard))
-    rows.sortWithinPartitions("event_date").write.mode("overwrite").partitionBy("event_date", LOAD_SHARD).parquet(target)
+    sinks.gathered(rows, ["event_date"]).sortWithinPartitions("event_date").write.mode("overwrite").partitionBy("event_date", LOAD_SHARD).parquet(target)
 
 
 def read_stored_flat(spark: SparkSession, target: str) -> DataFrame:
@@ -93,7 +93,8 @@ def refresh_flat(export: DataFrame, target: str, as_of, quarantine: str | None =
         return (d is not None and lo <= d <= hi) or shard in window_shards
 
     stale = sinks.stored_values(spark, target, FLAT_STORED_SCHEMA, ["event_date", LOAD_SHARD], owned) - written
-    sinks.overwrite_partitions(new, target, partitions=("event_date", LOAD_SHARD), cluster=None)
+    parts = ["event_date", LOAD_SHARD]
+    sinks.overwrite_partitions(sinks.gathered(new, parts), target, partitions=parts, cluster=None)
     sinks.empty_partitions(spark, target, [{"event_date": d, LOAD_SHARD: s} for d, s in sorted(stale)], FLAT_STORED_SCHEMA)
 
 

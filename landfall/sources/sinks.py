@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from landfall.functions.dates import as_date, date_range
 from landfall.schemas import REPORT_KEYS
 
 CLUSTER = ("event_page_location", "device_category")
+#: Rows that a task sorts to write them by partition.
+SORTED_ROWS = 250_000
 
 
 def clustered(df: DataFrame, partition: str = "event_date", cluster: Iterable[str] = CLUSTER) -> DataFrame:
@@ -40,6 +43,17 @@ def clustered(df: DataFrame, partition: str = "event_date", cluster: Iterable[st
     return df.repartition(writers, partition).sortWithinPartitions(*keys)
 
 
+def gathered(df: DataFrame, partitions: Iterable[str]) -> DataFrame:
+    """Stored rows dealt out by partition for writing, about ``SORTED_ROWS`` to a task.
+
+    A writer sorts the rows of its task by partition. How many a scan gives to one
+    task depends on how the files compress, so without this the sort can take any
+    amount of memory. A large partition is split over several tasks. ``df`` is read
+    three times: for its number of rows, for the borders between tasks, and to write.
+    """
+    return df.repartitionByRange(max(1, ceil(df.count() / SORTED_ROWS)), *partitions, F.xxhash64(*df.columns))
+
+
 def write_clustered(df: DataFrame, target: str, partition: str = "event_date", cluster: Iterable[str] = CLUSTER) -> None:
     """Full build: replaces the whole table, one folder per date."""
     clustered(df, partition, cluster).write.mode("overwrite").partitionBy(partition).parquet(target)
