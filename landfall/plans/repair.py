@@ -67,7 +67,7 @@ def _store_loads(faults: DataFrame, rows: DataFrame, flat_target: str) -> None:
         return
     written = {tuple(r) for r in rows.select(*PARTS).distinct().collect()}
     stored = sinks.stored_values(spark, flat_target, FLAT_STORED_SCHEMA, PARTS, lambda v: v[0] in dates)
-    sinks.overwrite_partitions(rows, flat_target, partitions=PARTS, cluster=None)
+    sinks.overwrite_partitions(sinks.gathered(rows, PARTS), flat_target, partitions=PARTS, cluster=None)
     stale = sorted(stored - written)
     sinks.empty_partitions(spark, flat_target, [dict(zip(PARTS, v, strict=True)) for v in stale], FLAT_STORED_SCHEMA)
 

@@ -6,6 +6,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.operators import events
 from landfall.plans import build, refresh, repair
@@ -101,3 +102,14 @@ def test_refresh_reads_whole_sessions_of_its_dates_only(spark, tables):
     assert {(r["upid"], r["event_date"].day) for r in hits} == {("night", 11), ("night", 12), ("u12", 12), ("u13", 13)}
     full = build.attribution_mart(good, sources, devices).where(build.in_dates(window))
     assert content(build.attribution_mart(good, sources, devices, dates=window)) == content(full)
+
+
+def test_reloaded_rows_are_written_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "SORTED_ROWS", 100)
+    work, export = tempfile.mkdtemp(), export_of(spark)
+    many = export.join(spark.range(40), how="cross").drop("id").coalesce(1)
+    refresh.store_flat(events.flatten_params(export), f"{work}/flat")
+    repair.repair_flat_loads(many, f"{work}/flat", f"{work}/journal")
+    stored = spark.read.parquet(f"{work}/flat").groupBy("event_date", F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in stored) == events.flatten_params(many).count() == 640
+    assert max(r["count"] for r in stored) < 160 and len(stored) > len(DAYS)
