@@ -83,8 +83,11 @@ def pivot_params(flat: DataFrame) -> DataFrame:
     that exact key, and the device the smallest non-NULL one. Value slots
     differ in type, so this is a conditional aggregate rather than
     ``pivot``. Repeated flat rows change nothing, and hits sharing all four
-    key values merge. The aggregate is partial on the map side, so a hit's
-    rows are combined before they are shuffled.
+    key values merge.
+
+    Largest strings are found by sorting the rows, so these are dealt out by
+    hit first: a task then sorts what a shuffle gives it, not all rows that it
+    scans, whose number depends on how the files compress.
     """
     key = F.col("params_key")
     # Values of keys the pivot never reads (titles, referrers, ...) are
@@ -100,7 +103,7 @@ def pivot_params(flat: DataFrame) -> DataFrame:
     def largest(k: str, slot: str) -> Column:
         return F.max(F.when(key == k, F.col(slot)))
 
-    return flat.groupBy(*HIT_KEY).agg(
+    return flat.repartition(*HIT_KEY).groupBy(*HIT_KEY).agg(
         F.min("device_category").alias("device_category"),
         largest("ga_session_id", "int_value").alias("ga_session_id"),
         largest("page_location", "string_value").alias("page_location"),

@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators import funnel
+from landfall.operators import events, funnel
 from landfall.plans import jobs, reach
+from landfall.schemas import FLAT_SCHEMA
 from landfall.sources.tables import Tables
 
 NEWEST = dt.date(2026, 12, 28)
@@ -52,3 +53,11 @@ def test_large_counts_stay_within_two_percent(spark):
     daily = days.groupBy("event_date", "event_page_location").agg(sketch.alias("landed"), sketch.alias("surveyed"))
     got = reach.landing_reach(daily, [(dt.date(2026, 12, 1), dt.date(2026, 12, 3))]).first()
     assert got["sessions"] == pytest.approx(300_000, rel=0.02)
+
+
+def test_hits_are_combined_after_their_rows_are_dealt_out(spark):
+    """Combining sorts rows, so it must not begin with all that one scan task reads."""
+    flat = spark.createDataFrame([], FLAT_SCHEMA)
+    plan = events.pivot_params(flat.union(spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FLAT_SCHEMA])))
+    steps = plan._jdf.queryExecution().executedPlan().toString()
+    assert steps.rfind("Exchange hashpartitioning") > steps.rfind("SortAggregate") > 0
