@@ -4,6 +4,7 @@ import os
 import random
 
 import corpus_pipeline
+from landfall.runtime import materialize
 
 ITEM = "which river flows past the old glass works north of the winter road and how long is it"
 
@@ -42,3 +43,7 @@ def test_working_tables_go_when_the_next_stage_begins(spark):
     assert folders and all(map(exists, folders))
     corpus_pipeline.quality_rules(spark, docs, "")
     assert not any(map(exists, folders))
+
+
+def test_working_tables_are_written_with_zstd(spark):
+    assert all(".zstd." in file for file in materialize(spark.range(5), "numbers").inputFiles())
