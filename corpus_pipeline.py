@@ -18,6 +18,8 @@ from landfall.runtime import WorkingTables, materialize
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 _tables = WorkingTables()
+#: Bytes of a passage that may occur only once: 50 words of four letters and a blank.
+PASSAGE = 250
 
 
 def _tidy(stage: Stage) -> Stage:
@@ -47,8 +49,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @_tidy
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts strings of 400 bytes that occur again anywhere."""
-    return repeated_text.without_repeats(docs)
+    """Cuts passages of about 50 words or more that occur again anywhere."""
+    return repeated_text.without_repeats(docs, PASSAGE)
 
 
 @_tidy

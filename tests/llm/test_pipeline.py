@@ -47,3 +47,13 @@ def test_working_tables_go_when_the_next_stage_begins(spark):
 
 def test_working_tables_are_written_with_zstd(spark):
     assert all(".zstd." in file for file in materialize(spark.range(5), "numbers").inputFiles())
+
+
+def test_repeated_passages_of_fifty_words_go(spark):
+    passage = " ".join(f"{k:05}" for k in range(52))
+    # The signs beside the passage differ, so that it ends where it seems to.
+    parts = [(prose(k, 60) + sign, sign + prose(k + 50, 60)) for k, sign in enumerate("xyz")]
+    rows = [(k, f"{a} {passage} {b}") for k, (a, b) in enumerate(parts)] + [(9, prose(9, 120))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.repeated_strings(spark, docs, "").collect()}
+    assert left == {k: a + b for k, (a, b) in enumerate(parts)} | {9: prose(9, 120)}
